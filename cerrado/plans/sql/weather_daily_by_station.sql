@@ -1,0 +1,48 @@
+-- Daily weather per station and date over reading lines (DuckDB dialect).
+WITH lines AS (
+    SELECT station_code,
+           COALESCE(TRY_STRPTIME(DATA, '%Y-%m-%d'), TRY_STRPTIME(DATA, '%Y/%m/%d'))::DATE AS d,
+           PRECIPITACAO_MM AS rain_t, TEMP_AR_C AS temp_t, UMIDADE_RELATIVA AS hum_t, VENTO_VELOCIDADE_MS AS wind_t
+    FROM station_hourly
+), parsed AS (
+    SELECT station_code, d,
+           CASE WHEN v_rain = -9999 THEN 0.0 ELSE v_rain END AS rain,
+           CASE WHEN v_temp = -9999 THEN 0.0 ELSE v_temp END AS temp,
+           CASE WHEN v_hum = -9999 THEN 0.0 ELSE v_hum END AS hum,
+           CASE WHEN v_wind = -9999 THEN 0.0 ELSE v_wind END AS wind
+    FROM (
+        SELECT station_code, d,
+               CASE WHEN rain_t IS NULL OR TRIM(rain_t) = '' OR LOWER(TRIM(rain_t)) = 'nan' THEN NULL
+                    ELSE TRY_CAST(REPLACE(rain_t, ',', '.') AS DOUBLE) END AS v_rain,
+               CASE WHEN temp_t IS NULL OR TRIM(temp_t) = '' OR LOWER(TRIM(temp_t)) = 'nan' THEN NULL
+                    ELSE TRY_CAST(REPLACE(temp_t, ',', '.') AS DOUBLE) END AS v_temp,
+               CASE WHEN hum_t IS NULL OR TRIM(hum_t) = '' OR LOWER(TRIM(hum_t)) = 'nan' THEN NULL
+                    ELSE TRY_CAST(REPLACE(hum_t, ',', '.') AS DOUBLE) END AS v_hum,
+               CASE WHEN wind_t IS NULL OR TRIM(wind_t) = '' OR LOWER(TRIM(wind_t)) = 'nan' THEN NULL
+                    ELSE TRY_CAST(REPLACE(wind_t, ',', '.') AS DOUBLE) END AS v_wind
+        FROM lines WHERE d IS NOT NULL
+    )
+), daily AS (
+    SELECT station_code, d AS DATA,
+           ROUND_EVEN(ROUND(COALESCE(SUM(rain), 0.0), 9) * 100, 0) / 100 AS PRECIPITACAO_TOTAL_MM,
+           ROUND_EVEN(ROUND(AVG(temp), 9) * 100, 0) / 100 AS TEMP_MEDIA_C,
+           ROUND_EVEN(ROUND(MAX(temp), 9) * 100, 0) / 100 AS TEMP_MAXIMA_C,
+           ROUND_EVEN(ROUND(MIN(temp), 9) * 100, 0) / 100 AS TEMP_MINIMA_C,
+           ROUND_EVEN(ROUND(AVG(hum), 9) * 100, 0) / 100 AS UMIDADE_MEDIA,
+           ROUND_EVEN(ROUND(AVG(wind), 9) * 100, 0) / 100 AS VENTO_VELOCIDADE_MEDIA_MS
+    FROM parsed GROUP BY station_code, d
+)
+SELECT station_code, DATA, PRECIPITACAO_TOTAL_MM, TEMP_MEDIA_C, TEMP_MAXIMA_C, TEMP_MINIMA_C,
+       UMIDADE_MEDIA, VENTO_VELOCIDADE_MEDIA_MS,
+       CASE WHEN MONTH(DATA) * 100 + DAY(DATA) >= 1221 OR MONTH(DATA) * 100 + DAY(DATA) <= 320 THEN 'VERAO'
+            WHEN MONTH(DATA) * 100 + DAY(DATA) <= 620 THEN 'OUTONO'
+            WHEN MONTH(DATA) * 100 + DAY(DATA) <= 921 THEN 'INVERNO'
+            ELSE 'PRIMAVERA' END AS CLASSIFICACAO_ESTACAO,
+       CASE WHEN TEMP_MEDIA_C IS NULL THEN NULL
+            WHEN TEMP_MEDIA_C < 10 THEN 'MUITO_FRIO'
+            WHEN TEMP_MEDIA_C < 17 THEN 'FRIO'
+            WHEN TEMP_MEDIA_C < 24 THEN 'AGRADAVEL'
+            WHEN TEMP_MEDIA_C < 30 THEN 'QUENTE'
+            ELSE 'MUITO_QUENTE' END AS CLASSIFICACAO_TEMP_MEDIA,
+       ['SEGUNDA-FEIRA', 'TERÇA-FEIRA', 'QUARTA-FEIRA', 'QUINTA-FEIRA', 'SEXTA-FEIRA', 'SÁBADO', 'DOMINGO'][ISODOW(DATA)] AS DIA_SEMANA
+FROM daily
