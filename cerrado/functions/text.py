@@ -1,6 +1,5 @@
 """Text clean-up: accents, case, spacing and recoding of free-text flags."""
 
-from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
