@@ -1,16 +1,15 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used by the tests."""
+"""Reference SQL (DuckDB dialect) stating what jobs return, used by the tests.
 
-from __future__ import annotations
+Each constant is a query over the raw tables registered as views under their
+names (``station_hourly``, ``appointments``, ...). The tests run the Spark job
+and the SQL over the same data and compare the results.
+"""
 
-from pathlib import Path
+from cerrado.plans.sql.appointments import APPOINTMENT_QUERIES
+from cerrado.plans.sql.salon import SALON_QUERIES
+from cerrado.plans.sql.stations import STATION_QUERIES
 
-_DIR = Path(__file__).parent
 
-
-def load_sql(name: str) -> str:
-    """The SQL text of ``<name>.sql`` in this folder."""
-    return (_DIR / f"{name}.sql").read_text(encoding="utf-8")
-
-
-def available() -> list[str]:
-    return sorted(p.stem for p in _DIR.glob("*.sql"))
+def reference_queries() -> dict[str, str]:
+    """All reference queries by job name."""
+    return {**STATION_QUERIES, **APPOINTMENT_QUERIES, **SALON_QUERIES}
