@@ -25,18 +25,20 @@ def parse_decimal_comma(c: Column | str) -> Column:
     Every comma becomes a dot (``12,4`` -> 12.4, ``,4`` -> 0.4). NULL, empty and
     ``nan`` give NULL; text that is not a number gives NULL as well (see
     :func:`is_bad_number` to find such values). NaN never leaves this function.
+    The text is parsed once: a plain ``replace`` and a ``try_cast``.
     """
     c = _col(c)
-    value = F.regexp_replace(c, ",", ".").try_cast("double")
-    return F.when(is_blank_number(c), F.lit(None).cast("double")).otherwise(
-        F.nanvl(value, F.lit(None).cast("double"))
-    )
+    return F.nanvl(F.replace(c, F.lit(","), F.lit(".")).try_cast("double"), F.lit(None).cast("double"))
 
 
-def is_bad_number(c: Column | str) -> Column:
-    """True when the text is present but is not a number after the comma rule."""
+def is_bad_number(c: Column | str, parsed: Column | None = None) -> Column:
+    """True when the text is present but is not a number after the comma rule.
+
+    Pass ``parsed`` (the column holding :func:`parse_decimal_comma` of ``c``)
+    to avoid parsing the text a second time.
+    """
     c = _col(c)
-    value = F.regexp_replace(c, ",", ".").try_cast("double")
+    value = parse_decimal_comma(c) if parsed is None else parsed
     return ~is_blank_number(c) & value.isNull()
 
 
@@ -50,13 +52,18 @@ def replace_sentinel(c: Column | str, sentinel: float = SENTINEL, value: float |
 
 
 def measure(c: Column | str, sentinel: float = SENTINEL, value: float | None = 0.0) -> Column:
-    """Station measure text to double: decimal comma, blanks to NULL, sentinel to ``value``."""
+    """Station measure text to double: decimal comma, blanks to NULL, sentinel to ``value``.
+
+    This nests the parse inside a conditional; over many columns prefer
+    :func:`cerrado.operators.columns.with_measures`, which parses each text
+    once in its own projection.
+    """
     return replace_sentinel(parse_decimal_comma(c), sentinel, value)
 
 
 def measure_or_missing(c: Column | str, sentinel: float = SENTINEL) -> Column:
     """Station measure text to double where the sentinel also means missing (NULL)."""
-    return measure(c, sentinel, None)
+    return F.nullif(parse_decimal_comma(c), F.lit(sentinel))
 
 
 def is_sentinel(c: Column | str, sentinel: float = SENTINEL) -> Column:

@@ -61,3 +61,44 @@ def map_columns(
 
 def text_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+
+
+def with_measures(df: DataFrame, names, sentinel: float = -9999.0, value: float | None = 0.0, prefix: str = "") -> DataFrame:
+    """Add typed doubles for decimal-comma text columns, each text parsed once.
+
+    The first projection converts every text once (``__num_<name>``: the
+    ``try_cast`` result, NaN for ``nan`` text, NULL for blanks and non-numbers).
+    The second applies the NaN and sentinel rules to those plain columns,
+    named ``prefix + name`` (replacing the text column when ``prefix`` is
+    empty). Spark keeps the projections apart because the converted values are
+    used more than once, so no text is converted twice per row.
+    """
+    names = list(names)
+    parsed = df.select(
+        "*", *[F.replace(q(n), F.lit(","), F.lit(".")).try_cast("double").alias(f"__num_{n}") for n in names]
+    )
+    out_names = {f"{prefix}{n}" for n in names}
+    keep = [q(c) for c in df.columns if c not in out_names]
+    typed = []
+    for n in names:
+        raw = F.col(f"__num_{n}")
+        clean = F.when(~F.isnan(raw), raw)
+        typed.append(F.when(raw == F.lit(sentinel), F.lit(value).cast("double")).otherwise(clean).alias(f"{prefix}{n}"))
+    return parsed.select(*keep, *[F.col(f"__num_{n}") for n in names], *typed)
+
+
+def bad_measure_flag(names) -> Column:
+    """After :func:`with_measures`: true when some text is present but is not a number.
+
+    A blank text or ``nan`` is missing, not bad; any other text whose
+    conversion failed is bad.
+    """
+    flag = F.lit(False)
+    for n in names:
+        flag = flag | (F.col(f"__num_{n}").isNull() & (F.length(F.trim(q(n))) > 0))
+    return F.coalesce(flag, F.lit(False))
+
+
+def drop_parsed(df: DataFrame) -> DataFrame:
+    """Drop the helper ``__num_`` columns left by :func:`with_measures`."""
+    return df.drop(*[c for c in df.columns if c.startswith("__num_")])

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cerrado.functions.numeric import measure, measure_or_missing
+from cerrado.functions.numeric import SENTINEL
+from cerrado.operators.columns import bad_measure_flag, with_measures
 from cerrado.operators.upsert import latest_by_key, merge_latest
 from cerrado.plans import weather
 from cerrado.sources.sinks import write_parquet
+from cerrado.sources.tables import STATION_MEASURES
 
 KEYS = ("station_code", "instrument", "reading_date", "hour")
 #: Newest first; then a fixed order among lines of one arrival time (they are copies).
@@ -27,15 +29,13 @@ UPSERT_COLUMNS = (
 
 def versions(lines: DataFrame) -> DataFrame:
     """Reading lines with a valid hour, keyed, typed measures plus the raw temperature text."""
-    rows = weather.hourly_readings(lines).where(~weather.has_bad_measure())
+    rows = with_measures(weather.hourly_readings(lines), STATION_MEASURES, prefix="__m_")
+    rows = rows.where(~bad_measure_flag(STATION_MEASURES))
     return rows.select(
         "station_code", "instrument", "reading_date", "hour", "source_file", "line_no",
-        measure("TEMP_AR_C").alias("TEMP_AR_C"),
-        measure("UMIDADE_RELATIVA").alias("UMIDADE_RELATIVA"),
-        measure("VENTO_VELOCIDADE_MS").alias("VENTO_VELOCIDADE_MS"),
-        measure("PRECIPITACAO_MM").alias("PRECIPITACAO_MM"),
+        *[F.col(f"__m_{m}").alias(m) for m in ("TEMP_AR_C", "UMIDADE_RELATIVA", "VENTO_VELOCIDADE_MS", "PRECIPITACAO_MM")],
         "ingested_at",
-        measure_or_missing("TEMP_AR_C").alias("temp_value"),
+        F.when(F.col("__num_TEMP_AR_C") != F.lit(SENTINEL), F.col("__m_TEMP_AR_C")).alias("temp_value"),
     )
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from cerrado.functions.classify import season, temperature_band
 from cerrado.functions.dates import format_date, hour_of_day, parse_time_of_day, reading_date, weekday_name
-from cerrado.functions.numeric import is_bad_number, measure
+from cerrado.functions.numeric import is_bad_number
+from cerrado.operators.columns import bad_measure_flag, with_measures
 from cerrado.operators.joins import prior_year_join
 from cerrado.operators.rollup import daily_max, daily_mean, daily_min, daily_rollup, daily_sum, round_columns
 from cerrado.sources.csv import read_station_files
@@ -59,17 +60,21 @@ def not_readings(lines: DataFrame) -> DataFrame:
     return lines.where(reading_date("DATA").isNull())
 
 
-def daily_aggregates() -> dict[str, Column]:
-    """The trusted daily measures over hourly readings (before rounding)."""
-    rain = measure("PRECIPITACAO_MM")
-    temp = measure("TEMP_AR_C")
+#: Hourly measures the daily roll-up reads.
+DAILY_INPUTS = ("PRECIPITACAO_MM", "TEMP_AR_C", "UMIDADE_RELATIVA", "VENTO_VELOCIDADE_MS")
+
+
+def daily_aggregates(prefix: str = "__m_") -> dict[str, Column]:
+    """The trusted daily measures (before rounding) over typed hourly columns ``prefix + name``."""
+    rain = F.col(f"{prefix}PRECIPITACAO_MM")
+    temp = F.col(f"{prefix}TEMP_AR_C")
     return {
         "PRECIPITACAO_TOTAL_MM": daily_sum(rain),
         "TEMP_MEDIA_C": daily_mean(temp),
         "TEMP_MAXIMA_C": daily_max(temp),
         "TEMP_MINIMA_C": daily_min(temp),
-        "UMIDADE_MEDIA": daily_mean(measure("UMIDADE_RELATIVA")),
-        "VENTO_VELOCIDADE_MEDIA_MS": daily_mean(measure("VENTO_VELOCIDADE_MS")),
+        "UMIDADE_MEDIA": daily_mean(F.col(f"{prefix}UMIDADE_RELATIVA")),
+        "VENTO_VELOCIDADE_MEDIA_MS": daily_mean(F.col(f"{prefix}VENTO_VELOCIDADE_MS")),
     }
 
 
@@ -91,7 +96,8 @@ def daily_weather(reading_rows: DataFrame, keys=("station_code",)) -> DataFrame:
     ties to even, and the band is taken from the rounded mean.
     """
     keys = list(keys)
-    daily = daily_rollup(reading_rows, "reading_date", daily_aggregates(), keys=keys)
+    typed = with_measures(reading_rows.select(*keys, "reading_date", *DAILY_INPUTS), DAILY_INPUTS, prefix="__m_")
+    daily = daily_rollup(typed, "reading_date", daily_aggregates(), keys=keys)
     daily = daily.withColumnRenamed("reading_date", "DATA")
     daily = round_columns(daily, DAILY_MEASURES)
     return label_days(daily).select(*keys, "DATA", *DAILY_MEASURES, *DAY_LABELS)
@@ -127,37 +133,43 @@ def weather_daily_prior_year(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- typed readings -------------------------------------------------------------------------
 
 
-def typed_reading_columns() -> list[Column]:
-    return [
-        F.col("source_file"),
-        F.col("line_no"),
-        F.col("station_code"),
-        F.col("reading_date"),
-        parse_time_of_day("HORA_UTC").alias("hour_utc"),
-        *[measure(m).alias(m) for m in STATION_MEASURES],
-        F.col("ingested_at"),
-    ]
-
-
 def has_bad_measure(measures=STATION_MEASURES) -> Column:
-    """True when some measure text is present but not a number."""
+    """True when some measure text is present but not a number (parses the texts)."""
     flag = F.lit(False)
     for m in measures:
         flag = flag | is_bad_number(m)
     return flag
 
 
-def typed_readings(lines: DataFrame) -> DataFrame:
-    """Reading lines with typed measures; lines with non-numeric measure text are left out."""
+def _typed(lines: DataFrame) -> DataFrame:
     rows = readings(lines)
-    return rows.where(~has_bad_measure()).select(*typed_reading_columns())
+    typed = with_measures(rows, STATION_MEASURES, prefix="__m_")
+    return typed.withColumn("__bad", bad_measure_flag(STATION_MEASURES))
+
+
+def typed_readings(lines: DataFrame) -> DataFrame:
+    """Reading lines with typed measures; lines with non-numeric measure text are left out.
+
+    Columns: file, line, station, ``reading_date``, ``hour_utc`` (``HH:mm:ss``
+    or NULL), the 17 measures as doubles (sentinel as 0.0) and ``ingested_at``.
+    """
+    typed = _typed(lines).where(~F.col("__bad"))
+    return typed.select(
+        "source_file",
+        "line_no",
+        "station_code",
+        "reading_date",
+        parse_time_of_day("HORA_UTC").alias("hour_utc"),
+        *[F.col(f"__m_{m}").alias(m) for m in STATION_MEASURES],
+        "ingested_at",
+    )
 
 
 def quarantined_readings(lines: DataFrame) -> DataFrame:
-    """Reading lines whose measure text is not a number, with file, line and the raw fields."""
-    rows = readings(lines)
-    bad = [F.when(is_bad_number(m), F.lit(m)) for m in STATION_MEASURES]
-    return rows.where(has_bad_measure()).select(
+    """Reading lines whose measure text is not a number, with file, line and the failing measures."""
+    typed = _typed(lines).where(F.col("__bad"))
+    bad = [F.when(bad_measure_flag([m]), F.lit(m)) for m in STATION_MEASURES]
+    return typed.select(
         "source_file", "line_no", "station_code", "DATA", F.concat_ws(",", *bad).alias("bad_measures")
     )
 
