@@ -107,6 +107,11 @@ def medical_appointments_trusted(spark: SparkSession, source_dir: str) -> DataFr
     return clean(appointments(spark, source_dir))
 
 
+def medical_appointments_rejected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Appointment rows kept out of the trusted table: a timestamp is not ISO-8601."""
+    return quarantine(appointments(spark, source_dir))
+
+
 def violations(raw: DataFrame) -> DataFrame:
     """One row per appointment and broken trusted-zone rule, with the rows breaking it."""
     sched, appt = iso_wall_date("ScheduledDay"), iso_wall_date("AppointmentDay")

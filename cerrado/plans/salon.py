@@ -77,6 +77,16 @@ def salon_no_shows_trusted(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_dated(_table(spark, source_dir, "no_shows"), NO_SHOW_DATES)
 
 
+def salon_cancellations_rejected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cancellation rows kept out of the trusted table: a date does not parse month-first."""
+    return quarantine_dated(_table(spark, source_dir, "cancellations"), CANCELLATION_DATES)
+
+
+def salon_no_shows_rejected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """No-show rows kept out of the trusted table: the date does not parse month-first."""
+    return quarantine_dated(_table(spark, source_dir, "no_shows"), NO_SHOW_DATES)
+
+
 def salon_services_trusted(spark: SparkSession, source_dir: str) -> DataFrame:
     """The service list with upper-case headers and accent-free upper-case text."""
     return map_columns(upper_headers(_table(spark, source_dir, "services")), upper_then_strip)

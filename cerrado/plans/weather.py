@@ -174,6 +174,11 @@ def quarantined_readings(lines: DataFrame) -> DataFrame:
     )
 
 
+def station_readings_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reading lines set aside because some measure text is not a number, with file and line."""
+    return quarantined_readings(station_lines(spark, source_dir))
+
+
 def station_readings_typed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed, validated hourly readings, one row per reading line (copies kept)."""
     return typed_readings(station_lines(spark, source_dir))
