@@ -1,7 +1,7 @@
 """Writers for the trusted zone.
 
-The trusted CSV convention: comma, header, NULL written as an empty field,
-standard double-quote quoting, values not trimmed. Weather files start with a
+The trusted CSV convention: comma, header, NULL (and the empty string) written
+as an empty field, standard double-quote quoting, values not trimmed. Weather files start with a
 UTF-8 byte-order mark; the medical and salon files carry a leading unnamed
 0-based row-index column instead. Every writer first writes to a staging
 folder beside the target and renames it into place only when the write
@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cerrado.operators.row_index import with_row_index
 
@@ -63,7 +64,7 @@ def _csv_writer(df: DataFrame, single_file: bool):
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
-        .option("emptyValue", '""')
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
@@ -90,8 +91,9 @@ def write_indexed_csv(df: DataFrame, path: str, order_by=None, single_file: bool
     The header starts with an empty name, as ``,A,B``.
     """
     indexed = with_row_index(df, order_by or df.columns, name="__row_index__")
-    ordered = indexed.orderBy("__row_index__")
-    ordered = ordered.withColumnRenamed("__row_index__", "")
+    ordered = indexed.orderBy("__row_index__").select(
+        F.col("__row_index__").alias(""), *[F.col(f"`{c}`") for c in df.columns]
+    )
     return commit_dataframe(ordered, path, lambda p: _csv_writer(ordered, single_file).csv(p))
 
 
