@@ -18,8 +18,11 @@ from cerrado.sources.sinks import write_parquet
 from cerrado.sources.tables import STATION_MEASURES
 
 KEYS = ("station_code", "instrument", "reading_date", "hour")
-#: Newest first; then a fixed order among lines of one arrival time (they are copies).
-VERSION_ORDER = (F.col("ingested_at").desc(), F.col("source_file"), F.col("line_no"))
+
+
+def version_order() -> list:
+    """Newest first; then a fixed order among lines of one arrival time (they are copies)."""
+    return [F.col("ingested_at").desc(), F.col("source_file"), F.col("line_no")]
 
 UPSERT_COLUMNS = (
     "station_code", "instrument", "reading_date", "hour", "source_file", "line_no",
@@ -41,12 +44,12 @@ def versions(lines: DataFrame) -> DataFrame:
 
 def current_table(lines: DataFrame) -> DataFrame:
     """The current readings (with ``temp_value``: the air temperature, sentinel as missing)."""
-    return latest_by_key(versions(lines), KEYS, list(VERSION_ORDER))
+    return latest_by_key(versions(lines), KEYS, version_order())
 
 
 def merge_batch(current: DataFrame, batch_lines: DataFrame) -> DataFrame:
     """Merge new raw lines into a current table produced by :func:`current_table`."""
-    return merge_latest(current, versions(batch_lines), KEYS, list(VERSION_ORDER))
+    return merge_latest(current, versions(batch_lines), KEYS, version_order())
 
 
 def upsert_batch(spark: SparkSession, current_path: str | None, batch_lines: DataFrame, new_path: str) -> DataFrame:
