@@ -7,7 +7,7 @@ instrument, date and hour, the line with the latest ``ingested_at``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cerrado.functions.numeric import SENTINEL
@@ -18,11 +18,9 @@ from cerrado.sources.sinks import write_parquet
 from cerrado.sources.tables import STATION_MEASURES
 
 KEYS = ("station_code", "instrument", "reading_date", "hour")
-
-
-def version_order() -> list:
-    """Newest first; then a fixed order among lines of one arrival time (they are copies)."""
-    return [F.col("ingested_at").desc(), F.col("source_file"), F.col("line_no")]
+#: The version of a line: its arrival time; lines of one arrival time are copies, and the
+#: file name and line number only make the pick among them fixed.
+VERSION_COLUMNS = ("ingested_at", "source_file", "line_no")
 
 UPSERT_COLUMNS = (
     "station_code", "instrument", "reading_date", "hour", "source_file", "line_no",
@@ -44,12 +42,12 @@ def versions(lines: DataFrame) -> DataFrame:
 
 def current_table(lines: DataFrame) -> DataFrame:
     """The current readings (with ``temp_value``: the air temperature, sentinel as missing)."""
-    return latest_by_key(versions(lines), KEYS, version_order())
+    return latest_by_key(versions(lines), KEYS, VERSION_COLUMNS)
 
 
 def merge_batch(current: DataFrame, batch_lines: DataFrame) -> DataFrame:
     """Merge new raw lines into a current table produced by :func:`current_table`."""
-    return merge_latest(current, versions(batch_lines), KEYS, version_order())
+    return merge_latest(current, versions(batch_lines), KEYS, VERSION_COLUMNS)
 
 
 def upsert_batch(spark: SparkSession, current_path: str | None, batch_lines: DataFrame, new_path: str) -> DataFrame:
@@ -72,23 +70,42 @@ def station_readings_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 def interpolate_gaps(current: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     """Missing hours strictly between two valued hours at most ``max_gap_hours`` apart, filled linearly.
 
-    Each valued reading is paired with the next valued reading of the same
-    instrument (``lead`` over the instrument's valued hours); the hours in
+    Each valued hour needs only the next valued hour of its instrument within
+    ``max_gap_hours``. Hours are cut into buckets of that width; a reading
+    meets the readings of its own and the next bucket in an equi-join on
+    station, instrument and bucket, so an instrument with a very long or very
+    dense series is spread over many tasks instead of one window. The hours in
     between are generated with ``sequence`` and interpolated in time.
     """
     ts = F.timestamp_add("HOUR", F.col("hour"), F.col("reading_date").cast("timestamp_ntz"))
+    hour_no = F.unix_date(F.col("reading_date")).cast("long") * 24 + F.col("hour")
     valued = current.where(F.col("temp_value").isNotNull()).select(
-        "station_code", "instrument", ts.alias("prev_ts"), F.col("temp_value").alias("__v0")
+        "station_code", "instrument", ts.alias("__ts"), F.col("temp_value").alias("__v"), hour_no.alias("__h")
+    )
+    valued = valued.withColumn(
+        "__bucket", F.floor(F.col("__h") / F.lit(max_gap_hours)).cast("long")
+    )
+    left = valued.select(
+        "station_code", "instrument",
+        F.col("__ts").alias("prev_ts"), F.col("__h").alias("__h0"), F.col("__v").alias("__v0"),
+        F.explode(F.array(F.col("__bucket"), F.col("__bucket") + 1)).alias("__bucket"),
+    )
+    right = valued.select(
+        "station_code", "instrument", "__bucket",
+        F.col("__ts").alias("__ts1"), F.col("__h").alias("__h1"), F.col("__v").alias("__v1"),
     )
-    w = Window.partitionBy("station_code", "instrument").orderBy("prev_ts")
-    pairs = valued.select(
-        "*", F.lead("prev_ts").over(w).alias("next_ts"), F.lead("__v0").over(w).alias("__v1")
+    pairs = left.join(right, ["station_code", "instrument", "__bucket"]).where(
+        (F.col("__h1") > F.col("__h0")) & (F.col("__h1") - F.col("__h0") <= max_gap_hours)
     )
-    gap = F.timestamp_diff("HOUR", F.col("prev_ts"), F.col("next_ts"))
-    pairs = pairs.where((gap >= 2) & (gap <= max_gap_hours)).withColumn("__gap", gap)
-    filled = pairs.select(
-        "*", F.explode(F.sequence(F.lit(1), F.col("__gap") - 1)).alias("__step")
+    nxt = pairs.groupBy("station_code", "instrument", "prev_ts", "__h0", "__v0").agg(
+        F.min(F.struct("__h1", "__ts1", "__v1")).alias("__next")
     )
+    gaps = nxt.select(
+        "station_code", "instrument", "prev_ts", "__v0",
+        F.col("__next.__ts1").alias("next_ts"), F.col("__next.__v1").alias("__v1"),
+        (F.col("__next.__h1") - F.col("__h0")).alias("__gap"),
+    ).where(F.col("__gap") >= 2)
+    filled = gaps.select("*", F.explode(F.sequence(F.lit(1), F.col("__gap").cast("int") - 1)).alias("__step"))
     return filled.select(
         "station_code",
         "instrument",

@@ -110,7 +110,7 @@ def test_merge_latest_order_free_and_idempotent(spark):
     rows = [("k1", 1, "a"), ("k1", 3, "b"), ("k2", 2, "c"), ("k1", 2, "d"), ("k3", 1, "e"), ("k2", 2, "c")]
     schema = "k string, t int, v string"
     batches = [rows[:2], rows[2:4], rows[4:]]
-    order = [F.col("t").desc(), F.col("v")]
+    order = ["t"]
     expected = sorted(tuple(r) for r in [("k1", 3, "b"), ("k2", 2, "c"), ("k3", 1, "e")])
     for perm in itertools.permutations(batches):
         current = spark.createDataFrame([], schema)
