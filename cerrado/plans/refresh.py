@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cerrado.functions.dates import reading_date
 from cerrado.plans import medical, salon, weather
 from cerrado.session import new_work_dir
 from cerrado.sources.sinks import write_indexed_csv, write_parquet, write_trusted_csv
@@ -19,11 +20,13 @@ def _read_csv_count(spark: SparkSession, path: str) -> int:
 
 
 def _weather(spark, source_dir, out):
-    lines = read_table(spark, source_dir, "station_hourly")
+    lines = weather.station_lines(spark, source_dir)
     daily = weather.pooled_daily_file(weather.readings(lines))
     write_trusted_csv(daily, f"{out}/weather_daily", bom=True, single_file=True)
-    rows_in = lines.count()
-    rejected = weather.not_readings(lines).count()
+    counts = lines.agg(
+        F.count(F.lit(1)).alias("rows_in"), F.count(F.when(reading_date("DATA").isNull(), 1)).alias("rejected")
+    ).first()
+    rows_in, rejected = counts["rows_in"], counts["rejected"]
     return ("weather_daily", rows_in, _read_csv_count(spark, f"{out}/weather_daily"), rejected)
 
 

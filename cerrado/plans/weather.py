@@ -19,7 +19,7 @@ from cerrado.operators.joins import prior_year_join
 from cerrado.operators.rollup import daily_max, daily_mean, daily_min, daily_rollup, daily_sum, round_columns
 from cerrado.sources.csv import read_station_files
 from cerrado.sources.sinks import write_trusted_csv
-from cerrado.sources.tables import STATION_MEASURES, read_table
+from cerrado.sources.tables import STATION_MEASURES, read_table, spread
 
 #: Output measures of the daily roll-up, in file order.
 DAILY_MEASURES = (
@@ -35,19 +35,21 @@ DAY_LABELS = ("CLASSIFICACAO_ESTACAO", "CLASSIFICACAO_TEMP_MEDIA", "DIA_SEMANA")
 #: Measures carried by the prior-year join (rainfall is not).
 PRIOR_YEAR_MEASURES = ("TEMP_MEDIA_C", "TEMP_MAXIMA_C", "TEMP_MINIMA_C", "UMIDADE_MEDIA", "VENTO_VELOCIDADE_MEDIA_MS")
 
-_INSTRUMENT_PATTERN = r"(^|[^A-Za-z0-9])(D[0-9]+)([^A-Za-z0-9]|$)"
+# "D" and digits, standing alone between non-alphanumeric characters (lookarounds keep the
+# match cheap: the engine only tries positions where a "D" starts).
+_INSTRUMENT_PATTERN = r"(?<![A-Za-z0-9])D[0-9]+(?![A-Za-z0-9])"
 
 
 def instrument(source_file: Column | str = "source_file") -> Column:
     """The instrument token of a station file name: ``D`` followed by digits."""
     c = F.col(source_file) if isinstance(source_file, str) else source_file
-    token = F.regexp_extract(c, _INSTRUMENT_PATTERN, 2)
+    token = F.regexp_extract(c, _INSTRUMENT_PATTERN, 0)
     return F.when(token != "", token)
 
 
 def station_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw station lines table."""
-    return read_table(spark, source_dir, "station_hourly")
+    """The raw station lines table, its scan spread over all cores when it is small."""
+    return spread(read_table(spark, source_dir, "station_hourly"))
 
 
 def readings(lines: DataFrame) -> DataFrame:

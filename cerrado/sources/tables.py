@@ -36,3 +36,17 @@ def table_path(source_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read the raw table ``name`` from ``source_dir``."""
     return spark.read.parquet(table_path(source_dir, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small input stored as one file with few row groups scans in one or two
+    tasks, leaving the per-row parsing on one or two cores. Such a scan is
+    redistributed round-robin; a large input, whose scan already has enough
+    splits, is returned unchanged and costs no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

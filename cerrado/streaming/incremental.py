@@ -5,11 +5,11 @@ done -- the file stream's checkpoint is the record of finished files -- in
 one or more micro-batches. For each micro-batch the job
 
 1. appends the new lines to the accumulated lines table (partitioned by
-   reading date), committed as the batch's epoch;
+   reading month), committed as the batch's epoch;
 2. finds the station-days the new lines touch and recomputes those days from
-   *all* their lines (dynamic partition pruning reads only the touched
-   dates), committing the recomputed rows as the same epoch of the daily
-   versions table.
+   *all* their lines (a semi-join on the touched months lets dynamic
+   partition pruning skip the other months), committing the recomputed rows
+   as the same epoch of the daily versions table.
 
 The current daily table is the latest version of each station-day. A run
 stopped anywhere restarts from the checkpoint: committed epochs are skipped,
@@ -35,8 +35,8 @@ DAILY_SCHEMA = (
 
 def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, lines_dir: str, daily_dir: str) -> None:
     """Commit one micro-batch of raw lines and the recomputed station-days it touches."""
-    new_readings = weather.readings(batch)
-    write_epoch(new_readings, lines_dir, epoch, partition_by=("reading_date",))
+    new_readings = weather.readings(batch).withColumn("reading_month", F.trunc("reading_date", "month"))
+    write_epoch(new_readings, lines_dir, epoch, partition_by=("reading_month",))
     fs, target, _ = _hadoop_fs(spark, epoch_path(daily_dir, epoch))
     if fs.exists(target):
         return
@@ -44,7 +44,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, lines_dir:
     all_lines = spark.read.option("basePath", lines_dir).parquet(f"{lines_dir.rstrip('/')}/epoch=*").where(
         F.col("epoch") <= epoch
     )
-    affected = all_lines.join(touched, ["station_code", "reading_date"], "left_semi")
+    months = touched.select(F.trunc("reading_date", "month").alias("reading_month")).distinct()
+    affected = all_lines.join(months, "reading_month", "left_semi").join(touched, ["station_code", "reading_date"], "left_semi")
     write_epoch(weather.daily_weather(affected, keys=("station_code",)), daily_dir, epoch)
 
 
