@@ -30,6 +30,37 @@ def drop_columns(df: DataFrame, names) -> DataFrame:
     return df.drop(*names)
 
 
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename by name; an unknown name is an error."""
+    missing = [n for n in mapping if n not in df.columns]
+    if missing:
+        raise KeyError(f"unknown columns: {missing}")
+    return df.withColumnsRenamed(mapping)
+
+
+def drop_null_keys(df: DataFrame, keys) -> DataFrame:
+    """Drop rows where any key is NULL (grouping would otherwise keep a NULL group)."""
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & q(k).isNotNull()
+    return df.where(cond)
+
+
+def union_all(dfs, kind_column: str | None = None, kinds=None) -> DataFrame:
+    """Stack tables by column name, keeping duplicates; absent columns are NULL.
+
+    With ``kind_column`` each table's rows are tagged with the matching entry
+    of ``kinds``.
+    """
+    dfs = list(dfs)
+    if kind_column:
+        dfs = [d.withColumn(kind_column, F.lit(k)) for d, k in zip(dfs, kinds)]
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d, allowMissingColumns=True)
+    return out
+
+
 def upper_headers(df: DataFrame) -> DataFrame:
     """Upper-case every column name; names that collide once upper-cased are an error."""
     upper = [c.upper() for c in df.columns]

@@ -46,7 +46,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     redistributed round-robin; a large input, whose scan already has enough
     splits, is returned unchanged and costs no shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(target) if partitions < target else df
