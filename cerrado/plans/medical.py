@@ -145,7 +145,7 @@ def appointments_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- reports --------------------------------------------------------------------------------
 
 
-def _counts(prefix_cols=()) -> list[Column]:
+def _counts() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("appointments"),
         F.count(F.when(is_no_show(), 1)).alias("no_shows"),

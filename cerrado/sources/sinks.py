@@ -20,7 +20,7 @@ from cerrado.operators.row_index import with_row_index
 BOM = "﻿"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -36,7 +36,7 @@ def commit_dataframe(df: DataFrame, path: str, write) -> str:
     Returns ``path``.
     """
     spark = df.sparkSession
-    fs, target, jvm = _hadoop_fs(spark, path)
+    fs, target, jvm = hadoop_fs(spark, path)
     if fs.exists(target):
         raise FileExistsError(f"output already exists: {path}")
     staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex}"

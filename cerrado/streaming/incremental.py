@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cerrado.plans import weather
-from cerrado.sources.sinks import _hadoop_fs
+from cerrado.sources.sinks import hadoop_fs
 from cerrado.streaming.epochs import epoch_path, latest_per_key, read_epochs, write_epoch
 
 DAILY_SCHEMA = (
@@ -37,7 +37,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, lines_dir:
     """Commit one micro-batch of raw lines and the recomputed station-days it touches."""
     new_readings = weather.readings(batch).withColumn("reading_month", F.trunc("reading_date", "month"))
     write_epoch(new_readings, lines_dir, epoch, partition_by=("reading_month",))
-    fs, target, _ = _hadoop_fs(spark, epoch_path(daily_dir, epoch))
+    fs, target, _ = hadoop_fs(spark, epoch_path(daily_dir, epoch))
     if fs.exists(target):
         return
     touched = spark.read.parquet(epoch_path(lines_dir, epoch)).select("station_code", "reading_date").distinct()

@@ -1,10 +1,8 @@
 """Properties that hold for any input: partitioning, bounds, row counts, laws."""
 
-import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from cerrado.operators.columns import drop_columns, drop_null_keys, rename_columns, rename_positional, union_all, upper_headers
 from cerrado.plans import weather

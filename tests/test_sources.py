@@ -1,6 +1,5 @@
 """Readers and writers: exact round trips through files the tests write."""
 
-import datetime as dt
 import os
 from pathlib import Path
 
