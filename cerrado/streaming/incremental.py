@@ -63,3 +63,17 @@ def start_incremental(
 def read_current(spark: SparkSession, daily_dir: str) -> DataFrame:
     """The current per-station daily table: the latest version of every station-day."""
     return latest_per_key(read_epochs(spark, daily_dir, DAILY_SCHEMA), ["station_code", "DATA"])
+
+
+def compact(spark: SparkSession, daily_dir: str, compacted_dir: str) -> DataFrame:
+    """Write the current daily table once, as a single base version, to ``compacted_dir``.
+
+    The versions table grows by the touched station-days of every micro-batch;
+    readers pick the latest version per key. Compaction writes that current
+    table to a new folder (atomically), which readers can use as the new base
+    while old version folders are retired by the operator's retention policy.
+    """
+    from cerrado.sources.sinks import write_parquet
+
+    write_parquet(read_current(spark, daily_dir), compacted_dir)
+    return spark.read.parquet(compacted_dir)

@@ -251,3 +251,15 @@ def test_refresh_reports_and_writes(spark, sf0001, scratch):
     assert report["medical_appointments_trusted"] == (n, kept, n - kept)
     for name in report:
         assert os.path.exists(os.path.join(out, name, "_SUCCESS"))
+
+
+def test_upsert_batches_written_as_versions(spark, sf0001, scratch):
+    lines = weather.station_lines(spark, sf0001)
+    first, second = lines.randomSplit([1.0, 1.0], seed=5)
+    v1 = current_readings.upsert_batch(spark, None, first, os.path.join(scratch, "v1"))
+    v2 = current_readings.upsert_batch(spark, os.path.join(scratch, "v1"), second, os.path.join(scratch, "v2"))
+    v3 = current_readings.upsert_batch(spark, os.path.join(scratch, "v2"), second, os.path.join(scratch, "v3"))
+    whole = current_readings.current_table(lines)
+    for table in (v2, v3):
+        assert table.exceptAll(whole).count() == 0 and whole.exceptAll(table).count() == 0
+    assert v1.count() <= v2.count()
