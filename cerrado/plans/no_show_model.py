@@ -71,7 +71,7 @@ def pipeline() -> Pipeline:
     numeric = VectorAssembler(inputCols=list(NUMERIC), outputCol="numeric")
     scaler = StandardScaler(inputCol="numeric", outputCol="numeric_scaled", withMean=True, withStd=True)
     assembler = VectorAssembler(inputCols=["numeric_scaled", *[f"{c}_vec" for c in CATEGORICAL]], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, elasticNetParam=0.0)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01, elasticNetParam=0.0)
     return Pipeline(stages=[*indexers, encoder, numeric, scaler, assembler, lr])
 
 

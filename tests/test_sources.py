@@ -124,3 +124,52 @@ def test_read_csv_declared_schema_and_null_tokens(spark, scratch):
     path.write_text("Cancel Date,Code,Days\n03/04/2019,A?1,2\n3/4/2019,NA,\n")
     df = read_csv(spark, str(path), "`Cancel Date` string, Code string, Days int", null_tokens=("NA",))
     assert [tuple(r) for r in df.collect()] == [("03/04/2019", "A?1", 2), ("3/4/2019", None, None)]
+
+
+def _write_raw_csv(df, folder):
+    (
+        df.coalesce(2).write.option("header", True).option("escape", '"').option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder)
+    )
+
+
+def test_medical_file_job_round_trip(spark, data_dir, scratch):
+    from cerrado.plans import files, medical
+
+    source = str(data_dir / "odd")
+    raw_dir = os.path.join(scratch, "raw_appointments")
+    _write_raw_csv(medical.appointments(spark, source), raw_dir)
+    out = os.path.join(scratch, "trusted_appointments")
+    files.medical_appointments_files(spark, raw_dir, out)
+    back = spark.read.option("header", True).schema(
+        "idx long, " + ", ".join(f"{c} {t}" for c, t in [
+            ("APPOINTMENTID", "bigint"), ("PATIENTID", "bigint"), ("GENDER", "string"), ("SCHEDULEDDAY", "string"),
+            ("APPOINTMENTDAY", "string"), ("AGE", "int"), ("NEIGHBOURHOOD", "string"), ("SCHOLARSHIP", "int"),
+            ("HIPERTENSION", "int"), ("DIABETES", "int"), ("ALCOHOLISM", "int"), ("HANDCAP", "int"),
+            ("SMS_RECEIVED", "int"), ("NO_SHOW", "int")])
+    ).csv(out)
+    expected = medical.medical_appointments_trusted(spark, source)
+    idx = sorted(r[0] for r in back.select("idx").collect())
+    assert len(idx) == expected.count(), (len(idx), expected.count())
+    assert idx == list(range(len(idx)))
+    # Empty text and NULL are both written as an empty field, so compare with blanks read as NULL.
+    got = back.drop("idx")
+    expected = expected.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c)
+                                 for c, t in expected.dtypes])
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    quarantined = spark.read.parquet(out + "_quarantine").count()
+    assert quarantined + len(idx) == medical.appointments(spark, source).count()
+
+
+def test_salon_file_job_round_trip(spark, data_dir, scratch):
+    from cerrado.plans import files, salon
+
+    source = str(data_dir / "odd")
+    raw_dir = os.path.join(scratch, "raw_cancellations")
+    _write_raw_csv(salon._table(spark, source, "cancellations"), raw_dir)
+    out = os.path.join(scratch, "trusted_cancellations")
+    files.salon_cancellations_files(spark, raw_dir, out)
+    header = next(Path(out).glob("part-*.csv")).read_text().splitlines()[0]
+    assert header == ",CANCEL_DATE,CODE,SERVICE,STAFF,BOOKING_DATE,CANCELED_BY,DAYS"
+    n = spark.read.option("header", True).csv(out).count()
+    assert n == salon.salon_cancellations_trusted(spark, source).count()
