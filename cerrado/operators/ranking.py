@@ -32,3 +32,8 @@ def top_k_with_ties(df: DataFrame, k: int, value: str, descending: bool = True,
     )
     ranks = per_value.select(value, (ahead + 1).cast("int").alias(name))
     return kept.join(F.broadcast(ranks), value)
+
+
+def head(df: DataFrame, n: int, order_by) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order (each partition keeps ``n`` before one merge)."""
+    return df.orderBy(*order_by).limit(n)

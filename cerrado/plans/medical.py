@@ -15,7 +15,7 @@ from cerrado.functions.classify import band
 from cerrado.functions.dates import iso_wall_date, standardize_timestamp, weekday_name
 from cerrado.functions.text import collapse_spaces, normalize_name, standardize_sex, strip_then_upper, to_binary
 from cerrado.operators.columns import map_columns, upper_headers
-from cerrado.operators.ranking import top_k_with_ties
+from cerrado.operators.ranking import head, top_k_with_ties
 from cerrado.operators.row_index import with_row_index
 from cerrado.sources.tables import read_table
 
@@ -303,7 +303,7 @@ def collapse_spaces_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_rows_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` appointments by id (each copy takes a place), as a head view."""
-    return appointments(spark, source_dir).orderBy("AppointmentID").limit(n)
+    return head(appointments(spark, source_dir), n, ["AppointmentID"])
 
 
 def row_index(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -207,7 +207,7 @@ def weather_daily_files(spark: SparkSession, raw_dir: str, output_dir: str) -> D
     20th dropped. The output is one UTF-8 CSV with BOM, comma-separated,
     NULL as an empty field, rows in ascending date order. Returns the table.
     """
-    lines = read_station_files(spark, raw_dir).where(F.col("line_no") >= 10).drop("DESCARTAR")
+    lines = read_station_files(spark, raw_dir, skip_rows=9).drop("DESCARTAR")
     daily = pooled_daily_file(readings(lines))
     write_trusted_csv(daily, output_dir, bom=True, single_file=True)
     return daily

@@ -55,6 +55,8 @@ def test_station_files_skip_preamble_by_position(spark, station_dir):
     assert first["DATA"] == "2024-01-01" and first["TEMP_AR_C"] == "20,0" and first["DESCARTAR"] is None
     header = lines.where(F.col("line_no") == 3).first()
     assert header["HORA_UTC"] == "SÃO JOSÉ"
+    skipped = read_station_files(spark, station_dir, skip_rows=9)
+    assert sorted(r["line_no"] for r in skipped.collect()) == [10, 10, 11, 11, 12]
 
 
 def test_weather_daily_files_end_to_end(spark, station_dir, scratch):
