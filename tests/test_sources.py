@@ -10,6 +10,7 @@ from cerrado.plans import weather
 from cerrado.sources.csv import read_csv, read_station_files
 from cerrado.sources.sinks import BOM, commit_dataframe, write_indexed_csv, write_trusted_csv
 
+# Made-up station file contents for the test: a preamble, an accented header and readings.
 PREAMBLE = [
     "REGIAO:;S", "UF:;SC", "ESTACAO:;SÃO JOSÉ", "CODIGO (WMO):;S00009", "LATITUDE:;-27,6",
     "LONGITUDE:;-48,6", "ALTITUDE:;12,5", "DATA DE FUNDACAO:;01/02/03",
