@@ -49,7 +49,7 @@ def instrument(source_file: Column | str = "source_file") -> Column:
 
 def station_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw station lines table, its scan spread over all cores when it is small."""
-    return spread(read_table(spark, source_dir, "station_hourly"))
+    return spread(read_table(spark, source_dir, "station_hourly"), keys=("source_file", "line_no"))
 
 
 def readings(lines: DataFrame) -> DataFrame:
