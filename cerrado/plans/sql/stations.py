@@ -243,7 +243,73 @@ FROM dev JOIN mad USING (station_code, m, hour)
 WHERE mad_c > 0 AND ABS(temp - median_c) > 5 * mad_c
 """
 
+MEASURES = (
+    "PRECIPITACAO_MM", "PRESSAO_ESTACAO_MB", "PRESSAO_MAX_MB", "PRESSAO_MIN_MB", "RADIACAO_KJ_M2", "TEMP_AR_C",
+    "TEMP_ORVALHO_C", "TEMP_MAX_C", "TEMP_MIN_C", "TEMP_ORVALHO_MAX_C", "TEMP_ORVALHO_MIN_C", "UMIDADE_MAX",
+    "UMIDADE_MIN", "UMIDADE_RELATIVA", "VENTO_DIRECAO_GRAUS", "VENTO_RAJADA_MAX_MS", "VENTO_VELOCIDADE_MS",
+)
+
+
+def bad(col: str) -> str:
+    """Text present (not blank, not nan) that is not a number after the comma rule."""
+    return (
+        f"(NOT ({col} IS NULL OR TRIM({col}) = '' OR LOWER(TRIM({col})) = 'nan') "
+        f"AND TRY_CAST(REPLACE({col}, ',', '.') AS DOUBLE) IS NULL)"
+    )
+
+
+ANY_BAD = " OR ".join(bad(m) for m in MEASURES)
+
+HOUR_TEXT = (
+    "(CASE WHEN regexp_full_match(HORA_UTC, '\\d{1,2}:\\d{2}') "
+    "AND CAST(split_part(HORA_UTC, ':', 1) AS INT) <= 23 AND CAST(split_part(HORA_UTC, ':', 2) AS INT) <= 59 "
+    "THEN lpad(split_part(HORA_UTC, ':', 1), 2, '0') || ':' || split_part(HORA_UTC, ':', 2) || ':00' END)"
+)
+
+TYPED = f"""
+SELECT source_file, line_no, station_code, reading_date, {HOUR_TEXT} AS hour_utc,
+       {', '.join(f"{measure(m)} AS {m}" for m in MEASURES)}, ingested_at
+FROM {READINGS} r WHERE NOT ({ANY_BAD})
+"""
+
+CURRENT = f"""
+SELECT station_code, instrument, reading_date, hour, source_file, line_no, TEMP_AR_C, UMIDADE_RELATIVA,
+       VENTO_VELOCIDADE_MS, PRECIPITACAO_MM, ingested_at, temp_value
+FROM (
+  SELECT station_code, {INSTRUMENT} AS instrument, reading_date, {HOUR} AS hour, source_file, line_no,
+         {measure('TEMP_AR_C')} AS TEMP_AR_C, {measure('UMIDADE_RELATIVA')} AS UMIDADE_RELATIVA,
+         {measure('VENTO_VELOCIDADE_MS')} AS VENTO_VELOCIDADE_MS, {measure('PRECIPITACAO_MM')} AS PRECIPITACAO_MM,
+         ingested_at, {measure('TEMP_AR_C', 'NULL')} AS temp_value
+  FROM {READINGS} r WHERE {HOUR} IS NOT NULL AND NOT ({ANY_BAD})
+) v
+QUALIFY ROW_NUMBER() OVER (PARTITION BY station_code, instrument, reading_date, hour
+                           ORDER BY ingested_at DESC, source_file DESC, line_no DESC) = 1
+"""
+
+UPSERT = f"""
+SELECT station_code, instrument, reading_date, hour, source_file, line_no, TEMP_AR_C, UMIDADE_RELATIVA,
+       VENTO_VELOCIDADE_MS, PRECIPITACAO_MM, ingested_at
+FROM ({CURRENT}) c
+"""
+
+GAPS = f"""
+WITH p AS (
+  SELECT station_code, instrument, CAST(reading_date AS TIMESTAMP) + hour * INTERVAL 1 HOUR AS ts, temp_value AS v
+  FROM ({CURRENT}) c WHERE temp_value IS NOT NULL),
+n AS (
+  SELECT *, LEAD(ts) OVER w AS next_ts, LEAD(v) OVER w AS v1
+  FROM p WINDOW w AS (PARTITION BY station_code, instrument ORDER BY ts)),
+g AS (SELECT *, date_diff('hour', ts, next_ts) AS gap FROM n WHERE next_ts IS NOT NULL),
+k AS (SELECT *, unnest(generate_series(1, gap - 1)) AS step FROM g WHERE gap BETWEEN 2 AND 6)
+SELECT station_code, instrument, ts + step * INTERVAL 1 HOUR AS ts, ts AS prev_ts, next_ts,
+       v + (v1 - v) * step / gap AS temp_filled_c
+FROM k
+"""
+
 STATION_QUERIES = {
+    "station_readings_typed": TYPED,
+    "station_readings_upsert": UPSERT,
+    "hourly_gap_interpolation": GAPS,
     "weather_daily": WEATHER_DAILY,
     "weather_daily_by_station": BY_STATION,
     "weather_daily_prior_year": PRIOR_YEAR,
