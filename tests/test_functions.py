@@ -142,3 +142,14 @@ def test_collapse_spaces(spark):
     got = one_col(spark, ["  Vila   Nova ", "a\tb", None, "x"], text.collapse_spaces)
     assert got == ["Vila Nova", "a b", None, "x"]
     assert one_col(spark, got, text.collapse_spaces) == got
+
+
+def test_sentinel_drags_daily_mean_and_min(spark):
+    from cerrado.operators.columns import with_measures
+
+    rows = [("S", "2024-01-01", "20,0"), ("S", "2024-01-01", "-9999")]
+    df = spark.createDataFrame(rows, "station_code string, DATA string, TEMP_AR_C string")
+    as_zero = with_measures(df, ["TEMP_AR_C"]).groupBy("station_code").agg(F.avg("TEMP_AR_C"), F.min("TEMP_AR_C")).first()
+    assert (as_zero[1], as_zero[2]) == (10.0, 0.0)
+    as_null = with_measures(df, ["TEMP_AR_C"], value=None).groupBy("station_code").agg(F.avg("TEMP_AR_C"), F.min("TEMP_AR_C")).first()
+    assert (as_null[1], as_null[2]) == (20.0, 20.0)
