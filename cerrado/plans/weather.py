@@ -48,8 +48,12 @@ def instrument(source_file: Column | str = "source_file") -> Column:
 
 
 def station_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw station lines table, its scan spread over all cores when it is small."""
-    return spread(read_table(spark, source_dir, "station_hourly"), keys=("source_file", "line_no"))
+    """The raw station lines table, its scan spread over all cores when it is small.
+
+    Small inputs are spread by a hash of ``DATA``, a column every station job
+    reads anyway, so the spread adds no column to the scan.
+    """
+    return spread(read_table(spark, source_dir, "station_hourly"), keys=("DATA",))
 
 
 def readings(lines: DataFrame) -> DataFrame:
