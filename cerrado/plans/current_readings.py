@@ -7,7 +7,7 @@ instrument, date and hour, the line with the latest ``ingested_at``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cerrado.functions.numeric import SENTINEL
@@ -70,41 +70,28 @@ def station_readings_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 def interpolate_gaps(current: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     """Missing hours strictly between two valued hours at most ``max_gap_hours`` apart, filled linearly.
 
-    Each valued hour needs only the next valued hour of its instrument within
-    ``max_gap_hours``. Hours are cut into buckets of that width; a reading
-    meets the readings of its own and the next bucket in an equi-join on
-    station, instrument and bucket, so an instrument with a very long or very
-    dense series is spread over many tasks instead of one window. The hours in
-    between are generated with ``sequence`` and interpolated in time.
+    Each valued hour is paired with the next valued hour of its instrument by
+    ``lead`` over a window partitioned by station and instrument. The current
+    table holds one row per instrument and hour, so a window partition is
+    bounded by the hours of the instrument's lifetime (about 8,800 a year),
+    however many lines or copies were delivered. The hours in between are
+    generated with ``sequence`` and interpolated in time.
     """
-    ts = F.timestamp_add("HOUR", F.col("hour"), F.col("reading_date").cast("timestamp_ntz"))
     hour_no = F.unix_date(F.col("reading_date")).cast("long") * 24 + F.col("hour")
+    ts = F.timestamp_add("HOUR", F.col("hour"), F.col("reading_date").cast("timestamp_ntz"))
     valued = current.where(F.col("temp_value").isNotNull()).select(
-        "station_code", "instrument", ts.alias("__ts"), F.col("temp_value").alias("__v"), hour_no.alias("__h")
-    )
-    valued = valued.withColumn(
-        "__bucket", F.floor(F.col("__h") / F.lit(max_gap_hours)).cast("long")
-    )
-    left = valued.select(
-        "station_code", "instrument",
-        F.col("__ts").alias("prev_ts"), F.col("__h").alias("__h0"), F.col("__v").alias("__v0"),
-        F.explode(F.array(F.col("__bucket"), F.col("__bucket") + 1)).alias("__bucket"),
-    )
-    right = valued.select(
-        "station_code", "instrument", "__bucket",
-        F.col("__ts").alias("__ts1"), F.col("__h").alias("__h1"), F.col("__v").alias("__v1"),
+        "station_code", "instrument", ts.alias("prev_ts"), hour_no.alias("__h0"), F.col("temp_value").alias("__v0")
     )
-    pairs = left.join(right, ["station_code", "instrument", "__bucket"]).where(
-        (F.col("__h1") > F.col("__h0")) & (F.col("__h1") - F.col("__h0") <= max_gap_hours)
+    w = Window.partitionBy("station_code", "instrument").orderBy("__h0")
+    pairs = valued.select(
+        "*",
+        F.lead("prev_ts").over(w).alias("next_ts"),
+        F.lead("__h0").over(w).alias("__h1"),
+        F.lead("__v0").over(w).alias("__v1"),
     )
-    nxt = pairs.groupBy("station_code", "instrument", "prev_ts", "__h0", "__v0").agg(
-        F.min(F.struct("__h1", "__ts1", "__v1")).alias("__next")
+    gaps = pairs.withColumn("__gap", F.col("__h1") - F.col("__h0")).where(
+        (F.col("__gap") >= 2) & (F.col("__gap") <= max_gap_hours)
     )
-    gaps = nxt.select(
-        "station_code", "instrument", "prev_ts", "__v0",
-        F.col("__next.__ts1").alias("next_ts"), F.col("__next.__v1").alias("__v1"),
-        (F.col("__next.__h1") - F.col("__h0")).alias("__gap"),
-    ).where(F.col("__gap") >= 2)
     filled = gaps.select("*", F.explode(F.sequence(F.lit(1), F.col("__gap").cast("int") - 1)).alias("__step"))
     return filled.select(
         "station_code",
