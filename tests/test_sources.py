@@ -176,3 +176,12 @@ def test_salon_file_job_round_trip(spark, data_dir, scratch):
     assert header == ",CANCEL_DATE,CODE,SERVICE,STAFF,BOOKING_DATE,CANCELED_BY,DAYS"
     n = spark.read.option("header", True).csv(out).count()
     assert n == salon.salon_cancellations_trusted(spark, source).count()
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch):
+    from cerrado.__main__ import jobs, main
+
+    assert "weather_daily_by_station" in jobs() and "salon_products_trusted" in jobs()
+    out = os.path.join(scratch, "cli_out")
+    assert main(["run", "weather_daily_by_station", "--source", sf0001, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == weather.weather_daily_by_station(spark, sf0001).count()
