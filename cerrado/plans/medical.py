@@ -199,7 +199,10 @@ def no_show_rate_by_wait_band(spark: SparkSession, source_dir: str) -> DataFrame
 def by_age_band_sms(raw: DataFrame) -> DataFrame:
     rows = dedup(raw).where(is_labelled())
     rows = rows.where(F.col("Age").between(AGE_MIN, AGE_MAX)).withColumn("age_band", band("Age", AGE_BANDS))
-    agg = rows.cube("age_band", "SMS_received").agg(*_counts())
+    agg = rows.cube("age_band", "SMS_received").agg(*_counts(), F.grouping("SMS_received").alias("__all_sms"))
+    # A row without an SMS flag counts in its band's total and the grand total; its own pair
+    # would read like the band total (NULL means "all"), so that pair is not reported.
+    agg = agg.where(~((F.col("__all_sms") == 0) & F.col("SMS_received").isNull())).drop("__all_sms")
     return agg.withColumn("rate", F.col("no_shows") / F.col("appointments"))
 
 

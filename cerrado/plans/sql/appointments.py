@@ -43,6 +43,7 @@ SELECT CASE WHEN Age <= 11 THEN '0-11' WHEN Age <= 17 THEN '12-17' WHEN Age <= 2
        COUNT(*) AS appointments, COUNT(*) FILTER (WHERE No_show = 'Yes') AS no_shows,
        COUNT(*) FILTER (WHERE No_show = 'Yes') / COUNT(*) AS rate
 FROM {LABELLED} l WHERE Age BETWEEN 0 AND 110 GROUP BY CUBE (1, 2)
+HAVING NOT (GROUPING(SMS_received) = 0 AND SMS_received IS NULL)
 """
 
 PRIOR = f"""
