@@ -119,3 +119,21 @@ def test_merge_latest_order_free_and_idempotent(spark):
         assert sorted(tuple(r) for r in current.collect()) == expected
     again = merge_latest(current, spark.createDataFrame(batches[1], schema), ["k"], order)
     assert sorted(tuple(r) for r in again.collect()) == expected
+
+
+def test_row_index_with_hot_key_and_copies(spark):
+    # A third of the rows share one key, and some rows are exact copies.
+    rows = [(7, "x")] * 300 + [(k, "y") for k in range(600)] + [(3, "z")] * 5
+    df = spark.createDataFrame(rows, "k int, v string").repartition(4)
+    got = with_row_index(df, ["k", "v"], buckets=5).collect()
+    assert sorted(r["row_index"] for r in got) == list(range(len(rows)))
+    ordered = [(r["k"], r["v"]) for r in sorted(got, key=lambda r: r["row_index"])]
+    assert ordered == sorted(rows)
+
+
+def test_top_k_with_ties_hot_value(spark):
+    rows = [(i, 5) for i in range(100)] + [(1000, 9), (1001, 8)]
+    df = spark.createDataFrame(rows, "id int, v int").repartition(3)
+    got = top_k_with_ties(df, 3, "v").collect()
+    assert len(got) == 102
+    assert {r["rank"] for r in got if r["v"] == 5} == {3}
