@@ -62,7 +62,7 @@ def main(argv=None) -> int:
 
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"cerrado-{args.command}").getOrCreate()
+    spark = SparkSession.builder.appName(f"cerrado-{args.command}").config("spark.ui.enabled", "false").getOrCreate()
     if args.command == "run":
         from cerrado.sources.sinks import write_parquet
 
