@@ -44,18 +44,30 @@ def _nfkd_ascii_udf():
 
 _UDF = None
 
+#: Latin-1 letters with diacritics and the ASCII letter NFKD leaves of each, position by position
+#: (also the ordinal indicators ª and º, which NFKD turns into a and o).
+LATIN1_ACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜÝàáâãäåçèéêëìíîïñòóôõöùúûüýÿªº"
+LATIN1_BASE = "AAAAAACEEEEIIIINOOOOOUUUUYaaaaaaceeeeiiiinooooouuuuyyao"
 
-def strip_accents(c: Column | str) -> Column:
+
+def strip_accents(c: Column | str, exact: bool = True) -> Column:
     """Unicode NFKD, then every non-ASCII character deleted; NULL stays NULL.
 
     ``Ação`` -> ``Acao``, ``ﬁm`` -> ``fim``, ``º`` -> ``o``; ``ß`` and ``ø``
     vanish. Text that is already ASCII skips the Python worker: the vectorised
     UDF only sees values containing some non-ASCII character.
+
+    With ``exact=False`` the work stays in the JVM: Latin-1 letters are mapped
+    to their base letter with ``translate`` and any other non-ASCII character
+    is deleted. That equals NFKD for Latin-1 text but drops letters such as
+    ``š`` or ligatures such as ``ﬁ`` instead of decomposing them.
     """
+    c = _col(c)
+    if not exact:
+        return F.regexp_replace(F.translate(c, LATIN1_ACCENTED, LATIN1_BASE), r"[^\x00-\x7F]", "")
     global _UDF
     if _UDF is None:
         _UDF = _nfkd_ascii_udf()
-    c = _col(c)
     return F.when(c.rlike(r"[^\x00-\x7F]"), _UDF(c)).otherwise(c)
 
 

@@ -153,3 +153,14 @@ def test_sentinel_drags_daily_mean_and_min(spark):
     assert (as_zero[1], as_zero[2]) == (10.0, 0.0)
     as_null = with_measures(df, ["TEMP_AR_C"], value=None).groupBy("station_code").agg(F.avg("TEMP_AR_C"), F.min("TEMP_AR_C")).first()
     assert (as_null[1], as_null[2]) == (20.0, 20.0)
+
+
+def test_native_accent_stripping_matches_nfkd_on_latin1(spark, sf001):
+    import os
+
+    import pandas as pd
+
+    values = list(pd.read_parquet(os.path.join(sf001, "appointments.parquet")).Neighbourhood.dropna().unique())
+    values += ["Straße nº", "ªÿ", "Ação"]
+    assert one_col(spark, values, lambda c: text.strip_accents(c, exact=False)) == [nfkd_ascii(v) for v in values]
+    assert one_col(spark, ["ﬁm", "š"], lambda c: text.strip_accents(c, exact=False)) == ["m", ""]
