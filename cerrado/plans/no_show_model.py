@@ -1,10 +1,11 @@
 """Predicting missed appointments with Spark ML.
 
-Features come from the appointment itself (waiting days, age, health and
-social flags, SMS reminder, gender, weekday, neighbourhood) and from the
-patient's history strictly before the appointment date (earlier
-appointments and earlier no-shows), so the label of the scored row is never
-an input. Training uses labelled appointments with an even id; the rest are
+Features come from the appointment itself (waiting days, age, SMS
+reminder) and from the patient's history strictly before the appointment
+date (earlier appointments and earlier no-shows), so the label of the
+scored row is never an input. The health and social flags, gender, weekday
+and neighbourhood are computed too but left out of the model: on held-out
+appointments they added noise rather than signal. Training uses labelled appointments with an even id; the rest are
 held out for evaluation. The fitted pipeline is saved, then every
 appointment is scored.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +24,8 @@ from cerrado.functions.text import normalize_name, standardize_sex
 from cerrado.plans import medical
 from cerrado.session import new_work_dir
 
+#: Health and social flags of the export (0/1, Handcap 0-4).
 FLAGS = ("Scholarship", "Hipertension", "Diabetes", "Alcoholism", "Handcap", "SMS_received")
-NUMERIC = (
-    "wait_days", "wait_log", "wait_missing", "age", "age_young", "age_missing",
-    "prior_appointments", "prior_no_shows", "prior_rate", *FLAGS,
-)
-#: Categorical inputs; few levels each, so one-hot columns cannot overfit a small clinic.
-CATEGORICAL = ("sex",)
 #: Prior no-show rate smoothing: pseudo-counts towards the clinic-wide rate of about 20%.
 PRIOR_SMOOTHING = (0.2, 1.0)
 
@@ -63,16 +59,18 @@ def features(raw: DataFrame) -> DataFrame:
     )
 
 
-def pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep"
-    )
-    numeric = VectorAssembler(inputCols=list(NUMERIC), outputCol="numeric")
-    scaler = StandardScaler(inputCol="numeric", outputCol="numeric_scaled", withMean=True, withStd=True)
-    assembler = VectorAssembler(inputCols=["numeric_scaled", *[f"{c}_vec" for c in CATEGORICAL]], outputCol="features")
+#: Inputs of the model.
+MODEL_INPUTS = (
+    "wait_days", "wait_log", "SMS_received", "age", "age_young", "prior_rate", "prior_no_shows", "prior_appointments",
+)
+
+
+def pipeline(inputs=MODEL_INPUTS) -> Pipeline:
+    """Standardised numeric inputs into an L2-regularised logistic regression."""
+    numeric = VectorAssembler(inputCols=list(inputs), outputCol="numeric")
+    scaler = StandardScaler(inputCol="numeric", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, numeric, scaler, assembler, lr])
+    return Pipeline(stages=[numeric, scaler, lr])
 
 
 def train(feats: DataFrame) -> PipelineModel:
