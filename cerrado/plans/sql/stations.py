@@ -306,7 +306,18 @@ SELECT station_code, instrument, ts + step * INTERVAL 1 HOUR AS ts, ts AS prev_t
 FROM k
 """
 
+COMPLETENESS = f"""
+SELECT station_code, reading_date,
+       CAST(COUNT(DISTINCT CASE WHEN {measure('PRECIPITACAO_MM', 'NULL')} IS NOT NULL THEN hour END) AS INT) AS rain_hours,
+       CAST(COUNT(DISTINCT CASE WHEN {measure('TEMP_AR_C', 'NULL')} IS NOT NULL THEN hour END) AS INT) AS temp_hours,
+       CAST(COUNT(DISTINCT CASE WHEN {measure('UMIDADE_RELATIVA', 'NULL')} IS NOT NULL THEN hour END) AS INT) AS humidity_hours,
+       CAST(COUNT(DISTINCT CASE WHEN {measure('VENTO_VELOCIDADE_MS', 'NULL')} IS NOT NULL THEN hour END) AS INT) AS wind_hours,
+       COUNT(DISTINCT CASE WHEN {measure('TEMP_AR_C', 'NULL')} IS NOT NULL THEN hour END) / 24.0 AS temp_share
+FROM {TEMPS} t GROUP BY 1, 2
+"""
+
 STATION_QUERIES = {
+    "station_daily_completeness": COMPLETENESS,
     "station_readings_typed": TYPED,
     "station_readings_upsert": UPSERT,
     "hourly_gap_interpolation": GAPS,
