@@ -65,3 +65,44 @@ def test_union_all_by_name(spark):
     b = spark.createDataFrame([("y", 2), ("y", 2)], "b string, id int")
     got = union_all([a, b], "kind", ["A", "B"]).orderBy("kind").collect()
     assert [tuple(r) for r in got] == [(1, "x", "A", None), (2, None, "B", "y"), (2, None, "B", "y")]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(
+    st.none(),
+    st.from_regex(r"\A-?[0-9]{0,4},?[0-9]{0,3}\Z"),
+    st.sampled_from(["nan", "NaN", "", " ", "abc", "1.2,3", "-9999", "-9999,0"]),
+), min_size=1, max_size=30))
+def test_measure_matches_python(spark, texts):
+    from cerrado.functions.numeric import measure
+
+    def expected(t):
+        if t is None or t.strip() == "" or t.strip().lower() == "nan":
+            return None
+        try:
+            v = float(t.replace(",", "."))
+        except ValueError:
+            return None
+        return 0.0 if v == -9999 else v
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(measure("t")).collect()]
+    assert got == [expected(t) for t in texts]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.from_regex(r"\A[0-9]{1,3}:[0-9]{1,3}\Z"), st.from_regex(r"\A[0-9]{3,5} UTC\Z")), min_size=1, max_size=30))
+def test_hour_of_day_matches_python(spark, texts):
+    import re
+
+    from cerrado.functions.dates import hour_of_day
+
+    def expected(t):
+        m = t is not None and (re.fullmatch(r"(\d{1,2}):(\d{2})", t) or re.fullmatch(r"(\d{2})(\d{2}) UTC", t))
+        if not m:
+            return None
+        h, mi = int(m.group(1)), int(m.group(2))
+        return h if h <= 23 and mi <= 59 else None
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(hour_of_day("t")).collect()] == [expected(t) for t in texts]
