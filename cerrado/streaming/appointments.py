@@ -13,14 +13,6 @@ from cerrado.streaming.epochs import latest_per_key, read_epochs, write_epoch
 DAILY_SCHEMA = "day date, appointments bigint, no_shows bigint, shows bigint, sms_sent bigint"
 
 
-def read_landing(spark: SparkSession, landing_dir: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing folder of parquet record files as a stream, oldest files first."""
-    reader = spark.readStream.schema(schema).option("latestFirst", False)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
-
-
 def start_daily_counts(stream: DataFrame, checkpoint_dir: str, output_dir: str, available_now: bool = True) -> StreamingQuery:
     """Maintain appointments per day from a record stream, ignoring repeated ids.
 
