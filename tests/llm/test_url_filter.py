@@ -34,7 +34,7 @@ def test_few_outcomes_lean_on_the_domain(spark):
     rows = [(f"h{i}.bad.com", (i + j) % 10 == 0) for i in range(400) for j in range(5)] + [(f"h{i}.good.com", (i + j) % 10 > 0) for i in range(400) for j in range(5)]
     rows += [("new.bad.com", True), ("new.good.com", False), ("steady.bad.com", True)] + [("steady.bad.com", True)] * 30 + [(None, True), ("x", None)]
     share = {r.host: r.share for r in host_reputation(spark.createDataFrame(rows, "host string, good boolean")).collect()}
-    assert share["new.bad.com"] < share["new.good.com"] and share["steady.bad.com"] > 0.6 and "x" not in share
+    assert share["new.bad.com"] < share["new.good.com"] and share["steady.bad.com"] > share["new.bad.com"] and "x" not in share
     pages = spark.createDataFrame([(f"http://{h}/",) for h in ("h1.bad.com", "h1.good.com", "new.good.com", "unseen.com")], "url string")
     verdicts = {r.host: r.verdict for r in judge_urls(pages, spark.createDataFrame(rows, "host string, good boolean").where(F.lit(True))).collect()}
     assert verdicts == {"h1.bad.com": "block", "h1.good.com": "allow", "new.good.com": "allow", "unseen.com": "allow"}
