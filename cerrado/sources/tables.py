@@ -36,23 +36,3 @@ def table_path(source_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read the raw table ``name`` from ``source_dir``."""
     return spark.read.parquet(table_path(source_dir, name))
-
-
-def spread(df: DataFrame, min_partitions: int | None = None, keys=()) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A small input stored as one file with few row groups scans in one or two
-    tasks, leaving the per-row parsing on one or two cores. Such a scan is
-    redistributed by a hash of ``keys`` (round-robin without keys; hashing
-    needs no sort to stay deterministic on retries); a large input, whose scan
-    already has enough splits, is returned unchanged and costs no shuffle.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    if partitions >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)

@@ -7,9 +7,9 @@ one or more micro-batches. For each micro-batch the job
 1. appends the new lines to the accumulated lines table (partitioned by
    reading month), committed as the batch's epoch;
 2. finds the station-days the new lines touch and recomputes those days from
-   *all* their lines (a semi-join on the touched months lets dynamic
-   partition pruning skip the other months), committing the recomputed rows
-   as the same epoch of the daily versions table.
+   *all* their lines (the touched months are few, so they become a filter on
+   the month folders and other months are not read), committing the recomputed
+   rows as the same epoch of the daily versions table.
 
 The current daily table is the latest version of each station-day. A run
 stopped anywhere restarts from the checkpoint: committed epochs are skipped,
@@ -44,8 +44,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, lines_dir:
     all_lines = spark.read.option("basePath", lines_dir).parquet(f"{lines_dir.rstrip('/')}/epoch=*").where(
         F.col("epoch") <= epoch
     )
-    months = touched.select(F.trunc("reading_date", "month").alias("reading_month")).distinct()
-    affected = all_lines.join(months, "reading_month", "left_semi").join(touched, ["station_code", "reading_date"], "left_semi")
+    months = [r[0] for r in touched.select(F.trunc("reading_date", "month")).distinct().collect()]
+    affected = all_lines.where(F.col("reading_month").isin(months)).join(touched, ["station_code", "reading_date"], "left_semi")
     write_epoch(weather.daily_weather(affected, keys=("station_code",)), daily_dir, epoch)
 
 
