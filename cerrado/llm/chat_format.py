@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +20,6 @@ START, END = "<|im_start|>", "<|im_end|>"
 #: Strings that this or other common templates read as control tokens.
 CONTROL = (START, END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 _OPENS = re.compile("|".join(f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in CONTROL))
-_TURN = re.compile(f"{re.escape(START)}(.*?)\n(.*?){re.escape(END)}\n", re.DOTALL)
 
 
 def escape(text: str) -> str:
@@ -32,24 +32,23 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
 
-def fold(events: Iterable[dict]) -> list[tuple[str, str]]:
-    """Final (role, text) of each message, in the order the messages were started.
+def fold(events: Iterable[tuple]) -> list[tuple[str, str]]:
+    """Final (role, text) of each message from (message, kind, role, text) events, in the order they were started.
 
     ``start`` opens a message (again: with an empty text), ``delta`` adds to its text, ``edit``
     replaces it, ``regenerate`` empties it, ``delete`` removes the message. An event for a message
     not started opens it with the event's role. Events of other kinds change nothing.
     """
     messages: dict[int, list] = {}
-    for event in events:
-        key, kind, text = event["message"], event["kind"], event["text"] or ""
+    for key, kind, role, text in events:
         if kind == "delete":
             messages.pop(key, None)
             continue
-        message = messages.setdefault(key, [event["role"] or "", []])
+        message = messages.setdefault(key, [role or "", []])
         if kind == "delta":
-            message[1].append(text)
+            message[1].append(text or "")
         elif kind in ("start", "edit", "regenerate"):
-            message[1] = [text] if kind == "edit" else []
+            message[1] = [text or ""] if kind == "edit" else []
     return [(role, "".join(parts)) for role, parts in messages.values()]
 
 
@@ -68,7 +67,8 @@ def render(messages: Iterable[tuple[str, str]], learnt: str = "assistant") -> tu
 
 def read_back(formatted: str) -> list[tuple[str, str]]:
     """The (role, text) turns of a formatted conversation."""
-    return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
+    turns = (turn.removeprefix(START).split("\n", 1) for turn in formatted.split(f"{END}\n")[:-1])
+    return [(unescape(role), unescape(text)) for role, text in turns]
 
 
 def format_conversations(events: DataFrame) -> DataFrame:
@@ -85,8 +85,11 @@ def format_conversations(events: DataFrame) -> DataFrame:
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, masks = [], []
-            for log in batch.column("events"):
-                text, mask = render(fold(log.as_py()))
+            logs = batch.column("events")
+            event = logs.flatten()
+            events = zip(*(event.field(name).to_pylist() for name in ("message", "kind", "role", "text")))
+            for length in logs.value_lengths().to_pylist():
+                text, mask = render(fold(islice(events, length)))
                 texts.append(text)
                 masks.append(mask)
             mask_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))

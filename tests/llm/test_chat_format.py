@@ -18,7 +18,7 @@ def test_any_text_survives_the_round_trip():
 
 def test_fold():
     def event(message, kind, text=None, role="assistant"):
-        return {"message": message, "kind": kind, "text": text, "role": role}
+        return message, kind, role, text
 
     log = [
         event(1, "start", role="user"), event(1, "delta", "Hi"), event(2, "start"), event(2, "delta", "dr"), event(2, "regenerate"),
