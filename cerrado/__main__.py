@@ -21,6 +21,7 @@ from cerrado.plans import (
     station_quality,
     stations,
     weather,
+    weather_files,
     weather_reports,
 )
 
@@ -73,7 +74,7 @@ def main(argv=None) -> int:
 
         run_refresh(spark, args.source, args.output).show(truncate=False)
     else:
-        weather.weather_daily_files(spark, args.raw, args.output)
+        weather_files.weather_daily_files(spark, args.raw, args.output)
     return 0
 
 

@@ -17,8 +17,6 @@ from cerrado.functions.numeric import is_bad_number
 from cerrado.operators.columns import bad_measure_flag, with_measures
 from cerrado.operators.joins import prior_year_join
 from cerrado.operators.rollup import daily_max, daily_mean, daily_min, daily_rollup, daily_sum, round_columns
-from cerrado.sources.csv import read_station_files
-from cerrado.sources.sinks import write_trusted_csv
 from cerrado.sources.tables import STATION_MEASURES, read_table
 
 #: Output measures of the daily roll-up, in file order.
@@ -149,17 +147,19 @@ def _typed(lines: DataFrame) -> DataFrame:
     return typed.withColumn("__bad", bad_measure_flag(STATION_MEASURES))
 
 
-def typed_readings(lines: DataFrame) -> DataFrame:
+def typed_readings(lines: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Reading lines with typed measures; lines with non-numeric measure text are left out.
 
     Columns: file, line, station, ``reading_date``, ``hour_utc`` (``HH:mm:ss``
     or NULL), the 17 measures as doubles (sentinel as 0.0) and ``ingested_at``.
+    ``carried`` columns of ``lines`` stand after the station.
     """
     typed = _typed(lines).where(~F.col("__bad"))
     return typed.select(
         "source_file",
         "line_no",
         "station_code",
+        *carried,
         "reading_date",
         parse_time_of_day("HORA_UTC").alias("hour_utc"),
         *[F.col(f"__m_{m}").alias(m) for m in STATION_MEASURES],
@@ -194,20 +194,3 @@ def hourly_readings(lines: DataFrame) -> DataFrame:
         .where(F.col("hour").isNotNull())
         .withColumn("instrument", instrument())
     )
-
-
-# --- file-to-file job ---------------------------------------------------------------------
-
-
-def weather_daily_files(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame:
-    """Read every station CSV of ``raw_dir`` and write the trusted daily weather CSV.
-
-    Files of any extension case are read, each file's eight preamble lines and
-    header skipped by line number, the 20 fields bound by position and the
-    20th dropped. The output is one UTF-8 CSV with BOM, comma-separated,
-    NULL as an empty field, rows in ascending date order. Returns the table.
-    """
-    lines = read_station_files(spark, raw_dir, skip_rows=9).drop("DESCARTAR")
-    daily = pooled_daily_file(readings(lines))
-    write_trusted_csv(daily, output_dir, bom=True, single_file=True)
-    return daily

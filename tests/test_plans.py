@@ -52,6 +52,11 @@ def test_plan_shape(spark, sf0001, name):
                 assert not re.search(r"\], \[\], \[", line), line
 
 
+@pytest.mark.parametrize("job", ["active_instruments_approx", "station_day_quality", "station_daily_completeness", "station_files_manifest"])
+def test_distinct_counts_copy_no_rows(spark, sf0001, job):
+    assert "Expand" not in plan_text(getattr(station_quality, job)(spark, sf0001))
+
+
 def formatted_plan(df):
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 

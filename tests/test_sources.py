@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from cerrado.plans import weather
+from cerrado.plans import weather, weather_files
 from cerrado.sources.csv import read_csv, read_station_files
 from cerrado.sources.sinks import BOM, commit_dataframe, write_indexed_csv, write_trusted_csv
 
@@ -76,7 +76,7 @@ def test_weather_daily_files_end_to_end(spark, station_dir, scratch):
 
 
 def weather_daily_files(spark, raw_dir, out):
-    return weather.weather_daily_files(spark, raw_dir, out)
+    return weather_files.weather_daily_files(spark, raw_dir, out)
 
 
 def test_trusted_csv_bom_and_nulls(spark, scratch):
