@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cerrado.functions.dates import reading_date
 from cerrado.plans import medical, salon, weather
 from cerrado.session import new_work_dir
-from cerrado.sources.sinks import write_indexed_csv, write_parquet, write_trusted_csv
+from cerrado.sources.sinks import commit_dataframe, hadoop_fs, write_indexed_csv, write_parquet, write_trusted_csv
 from cerrado.sources.tables import read_table
 
 REPORT_SCHEMA = "job string, rows_in bigint, rows_out bigint, rows_rejected bigint"
@@ -16,13 +16,19 @@ EXPORT_SCHEMA = "table string, path string, style string, rows bigint"
 
 
 def _read_csv_count(spark: SparkSession, path: str) -> int:
-    return spark.read.option("header", True).csv(path).count()
+    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()
+
+
+def _is_finished(spark: SparkSession, path: str) -> bool:
+    fs, target, _ = hadoop_fs(spark, path)
+    return fs.exists(target)
 
 
 def _weather(spark, source_dir, out):
     lines = weather.station_lines(spark, source_dir)
-    daily = weather.pooled_daily_file(weather.readings(lines))
-    write_trusted_csv(daily, f"{out}/weather_daily", bom=True, single_file=True)
+    if not _is_finished(spark, f"{out}/weather_daily"):
+        daily = weather.pooled_daily_file(weather.readings(lines))
+        write_trusted_csv(daily, f"{out}/weather_daily", bom=True, single_file=True)
     counts = lines.agg(
         F.count(F.lit(1)).alias("rows_in"), F.count(F.when(reading_date("DATA").isNull(), 1)).alias("rejected")
     ).first()
@@ -31,8 +37,12 @@ def _weather(spark, source_dir, out):
 
 
 def _row_preserving(spark, name, raw, clean, quarantine, out):
-    write_indexed_csv(clean(raw), f"{out}/{name}")
-    write_parquet(quarantine(raw), f"{out}/{name}_quarantine")
+    def write(staging: str) -> None:
+        write_indexed_csv(clean(raw), staging)
+        write_parquet(quarantine(raw), f"{staging}/_quarantine")
+
+    if not _is_finished(spark, f"{out}/{name}"):
+        commit_dataframe(raw, f"{out}/{name}", write)
     rows_in = raw.count()
     rows_out = _read_csv_count(spark, f"{out}/{name}")
     return (name, rows_in, rows_out, rows_in - rows_out)
@@ -41,8 +51,9 @@ def _row_preserving(spark, name, raw, clean, quarantine, out):
 def run_refresh(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
     """Run the weather, medical and salon trusted jobs from ``source_dir`` into ``output_dir``.
 
-    Every output folder is written to a staging folder and moved into place
-    only when complete, so a failed job leaves no partial output. Returns one
+    A job's rows and its rejected rows (in the subfolder ``_quarantine``, which readers of the
+    table pass over) are written to one staging folder and moved into place together, so a
+    failed job leaves nothing behind. A rerun into the same folder skips finished jobs. Returns one
     row per job: rows read, rows written, rows rejected (quarantined rows, or
     for weather the lines that are not readings).
     """

@@ -152,19 +152,18 @@ def outage_runs(lines: DataFrame) -> DataFrame:
 
     A day is dark when no reading has a usable air temperature (the sentinel
     counts as missing here); days without any line in the station's span are
-    dark and silent. The calendar per station is generated from its first and
-    last day, so its size is bounded by the span, not by the data volume.
+    dark and silent. Each day with lines also stands for the silent days up to the
+    next one, so the lines are read once and no calendar is joined.
     """
     rows = weather.readings(lines)
     days = rows.groupBy("station_code", "reading_date").agg(
         F.count(measure_or_missing("TEMP_AR_C")).alias("usable")
     )
-    spans = days.groupBy("station_code").agg(F.min("reading_date").alias("first"), F.max("reading_date").alias("last"))
-    calendar = spans.select("station_code", F.explode(F.sequence("first", "last")).alias("reading_date"))
-    marked = calendar.join(days, ["station_code", "reading_date"], "left")
-    dark = marked.where(F.coalesce(F.col("usable"), F.lit(0)) == 0).select(
-        "station_code", F.col("reading_date").alias("DATA"), F.col("usable").isNull().alias("silent")
-    )
+    following = F.lead("reading_date").over(Window.partitionBy("station_code").orderBy("reading_date"))
+    until = days.withColumn("until", F.coalesce(F.date_sub(following, 1), "reading_date"))
+    calendar = until.select("*", F.explode(F.sequence("reading_date", "until")).alias("DATA"))
+    silent = F.col("DATA") > F.col("reading_date")
+    dark = calendar.where(silent | (F.col("usable") == 0)).select("station_code", "DATA", silent.alias("silent"))
     runs = consecutive_runs(dark, ["station_code"], "DATA", {"silent_days": F.count(F.when(F.col("silent"), 1)).cast("int")})
     return runs.select("station_code", "start_date", "end_date", "days", "silent_days")
 

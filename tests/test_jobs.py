@@ -253,6 +253,24 @@ def test_refresh_reports_and_writes(spark, sf0001, scratch):
         assert os.path.exists(os.path.join(out, name, "_SUCCESS"))
 
 
+def test_refresh_goes_on_after_a_failure(spark, sf0001, scratch, monkeypatch):
+    out = os.path.join(scratch, "trusted")
+    write = refresh.write_parquet
+
+    def broken(df, path):
+        raise OSError("made-up failure of the quarantine write")
+
+    monkeypatch.setattr(refresh, "write_parquet", broken)
+    with pytest.raises(OSError):
+        refresh.run_refresh(spark, sf0001, out)
+    assert os.listdir(out) == ["weather_daily"]
+    monkeypatch.setattr(refresh, "write_parquet", write)
+    report = {r["job"]: r["rows_rejected"] for r in refresh.run_refresh(spark, sf0001, out).collect()}
+    assert len(report) == 4
+    rejected = spark.read.parquet(os.path.join(out, "salon_no_shows_trusted", "_quarantine"))
+    assert rejected.count() == report["salon_no_shows_trusted"]
+
+
 def test_upsert_batches_written_as_versions(spark, sf0001, scratch):
     lines = weather.station_lines(spark, sf0001)
     first, second = lines.randomSplit([1.0, 1.0], seed=5)
