@@ -126,8 +126,12 @@ def with_prior_year(daily: DataFrame, keys=("station_code",)) -> DataFrame:
 
 
 def weather_daily_prior_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per station and day, the rounded measures beside the same day a year earlier."""
-    return with_prior_year(weather_daily_by_station(spark, source_dir))
+    """Per station and day, the rounded measures beside the same day a year earlier.
+
+    The small daily table is written to the checkpoint folder first, so that the raw lines are
+    read once and not for each side of the join.
+    """
+    return with_prior_year(weather_daily_by_station(spark, source_dir).checkpoint())
 
 
 # --- typed readings -------------------------------------------------------------------------
