@@ -1,11 +1,11 @@
 """Main text of web pages, by deducing the template that pages of one host share.
 
-A container is an element in its place, like ``html/body/article``. Containers of a host that
-occur equally often on each of its pages have equal occurrence vectors and form one class; the
-classes nest by their paths. The class found once on most pages is the frame of the host's
-template, and the slot of that frame with the most text that is no page furniture holds the
-article. Occurrence vectors are compared by a sum over pages that is built up in parts, so a
-host with very many pages needs no more memory than a small one.
+Tokens are the containers of a page and the texts between its tags, each told apart by its
+place, like ``html/body/article``. Tokens of a host that occur equally often on each of its pages
+have equal occurrence vectors and form one class. A class of several tokens that is found on most
+pages belongs to the host's template; what lies in the slots between is the page's own text.
+Occurrence vectors are compared by a sum over pages that is built up in parts, so a host with
+very many pages needs no more memory than a small one.
 """
 
 from __future__ import annotations
@@ -13,15 +13,15 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cerrado.llm.tables import small_table
+from cerrado.llm.tables import small_table, written
 from cerrado.llm.url_filter import url_host
 
 #: Elements whose content is no text of the page.
@@ -38,18 +38,24 @@ _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd l
 #: Page furniture by element, and by a word of its class, id or role.
 _FURNITURE = frozenset("head nav footer aside form menu dialog".split())
 _FURNITURE_NAME = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|menu|navigation|navbar|nav"""
+    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|menu|navigation|navbar|nav"""
     r"""|newsletter|notices?|popup|promo|related|replies|share|sidebar|social|sponsored|widget)(?![a-z])""",
     re.IGNORECASE,
 )
 _ARTICLE = ("article", "main")
+#: A container named like furniture has this and the name after its element in a path.
+_MARK = "!"
+#: Pages that must share a text before it can be template, however small the host.
+MIN_PAGES = 3
+#: A container with more than this share of a host's text is a wrapper, whatever its name.
+WRAPPER_SHARE = 0.9
 
 
 def blocks(page: str | None) -> Iterator[tuple[str, str]]:
-    """Path of the innermost container and text of each block outside page furniture, in page order.
+    """Path of the innermost container and text of each block outside furniture elements, in page order.
 
     Every container is also reported once with an empty text. Unclosed elements end with the
-    container around them.
+    container around them. Containers only named like furniture are reported, with a mark.
     """
     page, at, text = page or "", 0, []
     open_: list[tuple[str, str, bool]] = [("", "", False)]
@@ -80,70 +86,128 @@ def blocks(page: str | None) -> Iterator[tuple[str, str]]:
         yield open_[-1][1], joined
 
 
-def page_text(page: str | None, slot: str | None) -> str:
-    """All blocks within the container ``slot``; without that container, within the page's own article or body."""
+def text_token(path: str, text: str) -> int:
+    """Number of a text in its place; never 0, which stands for the container itself."""
+    return (xxhash.xxh3_64_intdigest(f"{path}\n{text}".encode("utf-8", "surrogatepass")) >> 1) or 1
+
+
+def _within(path: str, container: str) -> bool:
+    return path == container or path.startswith(f"{container}/")
+
+
+def page_text(page: str | None, slot: str | None, furniture: Collection[str] = (), template: Collection[int] = ()) -> str:
+    """The page's own blocks within the container ``slot``; without that container, within its own article or body.
+
+    Left out are containers in ``furniture`` and texts in ``template``. A page with no other text,
+    such as one of many copies, keeps its template texts.
+    """
     found = list(blocks(page))
     paths = {path for path, _ in found}
     if slot not in paths:
         own = [p for p in paths if p.rpartition("/")[2] in _ARTICLE]
         slot = min(own, key=lambda p: (p.count("/"), p), default="")
-    return " ".join(text for path, text in found if text and (not slot or path == slot or path.startswith(f"{slot}/")))
+    inside = {p for p in paths if (not slot or _within(p, slot)) and not any(_within(p, f) for f in furniture)}
+    texts = [(path, text) for path, text in found if text and path in inside]
+    return " ".join([t for p, t in texts if text_token(p, t) not in template] or [t for _, t in texts])
 
 
-def article_slots(pages: DataFrame) -> DataFrame:
-    """``host`` and ``slot``, the container path that holds the article on the host's pages."""
+def host_template(tokens: list[dict]) -> tuple[str | None, list[str], list[int]]:
+    """Slot of the article, containers of furniture and template texts of one host.
 
-    def containers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``tokens`` has the sums of the host's containers (``text`` is 0; the empty path is the page
+    itself) and of the texts that most of its pages share.
+    """
+    containers = {t["path"]: t for t in tokens if not t["text"]}
+    whole = containers[""]
+    articles = [t for p, t in containers.items() if p.rpartition("/")[2] in _ARTICLE]
+    furniture = [
+        p
+        for p, t in containers.items()
+        if _MARK in p.rpartition("/")[2]
+        and t["pages"] >= min(MIN_PAGES, whole["pages"] / 2)
+        and t["chars"] <= WRAPPER_SHARE * whole["chars"]
+        and not any(_within(a["path"], p) for a in articles)
+    ]
+    slots = [t for t in articles if t["times"] == t["pages"]]
+    slot = max(slots, key=lambda t: (t["pages"], t["chars"], -t["path"].count("/"), t["path"]), default={"path": None})["path"]
+    members = Counter((t["vector"], t["times"]) for t in tokens)
+    return slot, furniture, [t["text"] for t in tokens if t["text"] and members[t["vector"], t["times"]] > 1]
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``host`` with the ``slot``, ``furniture`` and ``template`` that its pages share."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: dict[tuple[str, str], list[int]] = {}
+            rows: dict[tuple[str, str, int], list[int]] = {}
             for host, page in zip(batch.column("__host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-                times, size = Counter(), Counter()
+                times, size = Counter({("", 0): 1}), Counter()
                 for path, text in blocks(page):
-                    times[path] += not text
+                    times[path, text_token(path, text) if text else 0] += 1
                     # A container's text counts for all containers around it.
                     while text and path:
                         size[path] += len(text)
                         path = path.rpartition("/")[0]
+                    size[""] += len(text)
                 seal = xxhash.xxh3_64_intdigest((page or "").encode("utf-8", "surrogatepass")) >> 24
-                for path, n in times.items():
-                    row = rows.setdefault((host, path), [0, 0, 0, 0])
-                    for i, value in enumerate((1, n, n * seal, size[path])):
+                for (path, token), n in times.items():
+                    row = rows.setdefault((host, path, token), [0, 0, 0, 0])
+                    for i, value in enumerate((1, n, n * seal, 0 if token else size[path])):
                         row[i] += value
             if rows:
                 columns = [*zip(*rows), *zip(*rows.values())]
-                types = [pa.string(), pa.string(), *[pa.int64()] * 4]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["host", "path", "pages", "times", "vector", "chars"])
+                types = [pa.string(), pa.string(), *[pa.int64()] * 5]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["host", "path", "text", *sums])
 
-    schema = "host string, path string, pages long, times long, vector decimal(38,0), chars long"
-    found = pages.select("__host", "html").mapInArrow(containers, schema.replace("decimal(38,0)", "long"))
-    sums = found.groupBy("host", "path").agg(*(F.sum(F.col(c).cast("decimal(38,0)") if c == "vector" else c).alias(c) for c in ("pages", "times", "vector", "chars")))
-    # Equal vectors have equal sums over pages. A valid class of the frame occurs once per page.
-    same_class = Window.partitionBy("host", "vector", "times")
-    framed = sums.where("times = pages and path != ''").withColumn("members", F.count("*").over(same_class))
-    is_article = F.substring_index("path", "/", -1).isin(*_ARTICLE)
-    depth = F.length("path") - F.length(F.replace("path", F.lit("/")))
-    rank = F.struct(is_article.alias("article"), "pages", "members", "chars", (-depth).alias("depth"), "path")
-    return framed.groupBy("host").agg(F.max_by("path", rank).alias("slot"))
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [host_template(tokens) for tokens in batch.column("tokens").to_pylist()]
+            slot, furniture, template = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("host"), pa.array(slot, pa.string()), pa.array(furniture, pa.list_(pa.string())), pa.array(template, pa.list_(pa.int64()))],
+                ["host", "slot", "furniture", "template"],
+            )
+
+    sums = ("pages", "times", "vector", "chars")
+    found = pages.select("__host", "html").mapInArrow(count, "host string, path string, text long, pages long, times long, vector long, chars long")
+    # Equal vectors have equal sums over pages.
+    added = found.groupBy("host", "path", "text").agg(*(F.sum(F.col(c).cast("decimal(38,0)") if c == "vector" else c).alias(c) for c in sums))
+    tokens = written(added.where(f"text = 0 or pages >= {MIN_PAGES}"))
+    sizes = tokens.where("path = '' and text = 0").select("host", F.col("pages").alias("all_pages"))
+    shared = tokens.join(sizes, "host").where("text = 0 or 2 * pages > all_pages")
+    # As text, a sum over very many pages passes to Python unchanged and fast.
+    row = F.struct("path", "text", "pages", "times", F.col("vector").cast("string").alias("vector"), "chars")
+    by_host = shared.groupBy("host").agg(F.collect_list(row).alias("tokens"))
+    return by_host.mapInArrow(decide, "host string, slot string, furniture array<string>, template array<long>")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """Add ``main_text`` to every row of ``pages`` (``url``, ``html``); other columns pass through.
 
-    Menus, footers, sidebars, notices, adverts, forms, comments, scripts and styles are left out,
-    and so is all outside the article's slot. Character references are decoded, white space
-    within a block becomes one space, and blocks are joined by a space. A null page, or one
-    without text, has an empty text; pages without a host count as one host.
+    Left out are menus, footers, sidebars, forms, scripts and styles; containers named like
+    notices, adverts or comments, if the host's pages share them; texts that most pages of the
+    host repeat; and all outside the article's slot, if the host has one. A text between two tags
+    is kept or left out as a whole. Character references are decoded, white space within a block
+    becomes one space, and blocks are joined by a space. A null page, or one without text, has an
+    empty text; pages without a host count as one host.
     """
     pages = pages.drop("main_text")
     placed = pages.withColumn("__host", url_host("url"))
-    slots = small_table(article_slots(placed), "slots")
+    templates = small_table(host_templates(placed), "templates")
     schema = T.StructType([*pages.schema, T.StructField("main_text", T.StringType())])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [page_text(p.as_py(), s) for p, s in zip(batch.column("html"), batch.column("__slot").to_pylist(), strict=True)]
+            shared: dict[str, tuple] = {}
+            texts = []
+            for i, (page, host) in enumerate(zip(batch.column("html"), batch.column("__host").to_pylist(), strict=True)):
+                if host not in shared:
+                    slot, furniture, template = (batch.column(c)[i].as_py() for c in ("__slot", "__furniture", "__template"))
+                    shared[host] = slot, furniture or (), frozenset(template or ())
+                texts.append(page_text(page.as_py(), *shared[host]))
             columns = {c: batch.column(c) for c in schema.names[:-1]}
             yield pa.RecordBatch.from_pydict({**columns, "main_text": pa.array(texts, pa.string())})
 
-    joined = placed.join(slots.toDF("__host", "__slot"), "__host", "left")
-    return joined.select(*(F.col(f"`{c}`") for c in pages.columns), "__slot").mapInArrow(extract, schema)
+    added = ["__host", "__slot", "__furniture", "__template"]
+    joined = placed.join(templates.toDF(*added), "__host", "left")
+    return joined.select(*(F.col(f"`{c}`") for c in pages.columns), *added).mapInArrow(extract, schema)

@@ -31,5 +31,5 @@ def test_template_finds_the_slot_without_named_elements(spark):
         return f"<html><body><div><p>Top</div><div><div>Text {i} " + "word " * 30 + "</div></div></body></html>"
 
     pages = spark.createDataFrame([(i, "http://a.b/", plain(i)) for i in range(5)], "page_id long, url string, html string")
-    assert all(f"Text {r.page_id} word" in r.main_text for r in main_text(pages).collect())
+    assert {r.page_id: r.main_text for r in main_text(pages).collect()} == {i: f"Text {i} " + " ".join(["word"] * 30) for i in range(5)}
     assert main_text(pages.limit(0)).collect() == []
