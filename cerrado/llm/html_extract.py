@@ -43,6 +43,8 @@ _FURNITURE_NAME = re.compile(
     re.IGNORECASE,
 )
 _ARTICLE = ("article", "main")
+#: Elements that hold a page's text whatever their class, id or role says.
+_NEVER_FURNITURE = frozenset(("html", "body", *_ARTICLE))
 #: A container named like furniture has this and the name after its element in a path.
 _MARK = "!"
 #: Pages that must share a text before it can be template, however small the host.
@@ -74,7 +76,9 @@ def blocks(page: str | None) -> Iterator[tuple[str, str]]:
             continue
         if not tag[2]:
             inner = f"{path}/{name}" if path else name
-            open_.append((name, inner, furniture or name in _FURNITURE or bool(tag[4] and _FURNITURE_NAME.search(tag[4]))))
+            if tag[4] and name not in _NEVER_FURNITURE and (called := _FURNITURE_NAME.search(tag[4])):
+                inner += _MARK + called[1].lower()
+            open_.append((name, inner, furniture or name in _FURNITURE))
             if not open_[-1][2]:
                 yield inner, ""
         elif any(name == o[0] for o in open_):

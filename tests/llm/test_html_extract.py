@@ -33,3 +33,20 @@ def test_template_finds_the_slot_without_named_elements(spark):
     pages = spark.createDataFrame([(i, "http://a.b/", plain(i)) for i in range(5)], "page_id long, url string, html string")
     assert {r.page_id: r.main_text for r in main_text(pages).collect()} == {i: f"Text {i} " + " ".join(["word"] * 30) for i in range(5)}
     assert main_text(pages.limit(0)).collect() == []
+
+
+def test_names_of_wrappers_do_not_drop_the_article(spark):
+    def wrapped(i):
+        return (
+            f'<html><body class="home has-sidebar"><div class="page no-sidebar"><div class="share">Send {i}</div>'
+            f'<article class="post no-comments"><p>Text {i}</p></article></div></body></html>'
+        )
+
+    def plain(i):
+        once = '<div class="notice">Mind the gap</div>' if i == 2 else ""
+        return f'<html><body class="menu"><div class="has-sidebar"><div class="ad">Buy {i}</div><p>A longer text of page {i}</p>{once}</div></body></html>'
+
+    rows = [(i, "http://a.b/", wrapped(i)) for i in range(4)] + [(10 + i, "http://c.d/", plain(i)) for i in range(8)]
+    out = {r.page_id: r.main_text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    texts = {10 + i: f"A longer text of page {i}" for i in range(8)}
+    assert out == {**{i: f"Text {i}" for i in range(4)}, **texts, 12: texts[12] + " Mind the gap"}
