@@ -30,11 +30,18 @@ def keep_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document of smallest id of every near-duplicate group, and one of repeated rows."""
-    groups = near_duplicates(docs.select("doc_id", "text"), shingle_words=3, radius=2)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    ranked = docs.join(kept, "doc_id", "left_semi").withColumn("__rank", F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
-    return ranked.where("__rank = 1").select(docs.columns)
+    """Keep one document of every near-duplicate group: that of smallest id, those without an id last.
+
+    Rows are told apart by id and text, so different texts under one id, or without one, are
+    documents of their own.
+    """
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed.select(F.col("__key").alias("doc_id"), "text"), shingle_words=3, radius=2)
+    members = groups.select(F.col("doc_id").alias("__key"), "component_id").distinct().join(keyed.select("__key", "doc_id").distinct(), "__key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__key"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.__key")
+    same_row = Window.partitionBy("__key", "doc_id", "text").orderBy(F.xxhash64(*docs.columns))
+    return keyed.join(kept, "__key", "left_semi").withColumn("__rank", F.row_number().over(same_row)).where("__rank = 1").select(docs.columns)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -52,6 +52,13 @@ def test_mixed_texts_hold_the_taken_words(spark):
     assert found == taken
 
 
+def test_documents_without_an_id_are_not_all_cut(spark):
+    texts = {f"t{i} " + "w " * 20 for i in range(60)}
+    docs = spark.createDataFrame([(None, t, s) for s in "ab" for t in texts], "doc_id long, text string, source string")
+    out = mixed_documents(docs).collect()
+    assert sum(r.text not in texts for r in out) <= 2 and all(r.doc_id is None for r in out)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixed_documents(docs).collect() == []
