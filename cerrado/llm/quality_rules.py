@@ -92,24 +92,21 @@ def _at(data: np.ndarray, index: np.ndarray, value: int) -> np.ndarray:
     return found
 
 
-def bucket_counts(docs: DataFrame, trusted_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """N-gram counts per bucket of all documents and of the trusted ones.
+def bucket_counts(docs: DataFrame) -> np.ndarray:
+    """N-gram counts per bucket over all of ``docs``.
 
     Each task sums its own documents; ``SLICES`` reducers add up the tasks. What reaches the
-    driver has a fixed size (two numbers per bucket), whatever the corpus holds.
+    driver has a fixed size (one number per bucket), whatever the corpus holds.
     """
     width = (1 << BUCKET_BITS) // SLICES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, total = W.byte_map(lower=False), np.zeros((2, 1 << BUCKET_BITS), np.int64)
+        table, total = W.byte_map(lower=False), np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in batches:
-            trusted = np.isin(batch.column("doc_id").to_numpy(zero_copy_only=False), trusted_ids)
             for piece in W.pieces(batch.column("text")):
-                buckets, row = ngram_buckets(W.words_of(piece, table))
-                total[0] += np.bincount(buckets, minlength=1 << BUCKET_BITS)
-                chosen = trusted[piece.first : piece.first + piece.size][row]
-                total[1] += np.bincount(buckets[chosen], minlength=1 << BUCKET_BITS)
-        parts = [total[:, i * width : (i + 1) * width].tobytes() for i in range(SLICES)]
+                buckets, _ = ngram_buckets(W.words_of(piece, table))
+                total += np.bincount(buckets, minlength=1 << BUCKET_BITS)
+        parts = [total[i * width : (i + 1) * width].tobytes() for i in range(SLICES)]
         yield pa.RecordBatch.from_pydict({"slice": pa.array(range(SLICES), pa.int32()), "counts": parts})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,11 +120,11 @@ def bucket_counts(docs: DataFrame, trusted_ids: np.ndarray) -> tuple[np.ndarray,
         )
 
     schema = "slice int, counts binary"
-    summed = docs.select("doc_id", "text").mapInArrow(count, schema).repartition(SLICES, "slice").mapInArrow(add, schema)
-    counts = np.zeros((2, 1 << BUCKET_BITS), np.int64)
+    summed = docs.select("text").mapInArrow(count, schema).repartition(SLICES, "slice").mapInArrow(add, schema)
+    counts = np.zeros(1 << BUCKET_BITS, np.int64)
     for part, values in summed.collect():
-        counts[:, part * width : (part + 1) * width] = np.frombuffer(values, np.int64).reshape(2, width)
-    return counts[0], counts[1]
+        counts[part * width : (part + 1) * width] = np.frombuffer(values, np.int64)
+    return counts
 
 
 def log_ratios(raw: np.ndarray, trusted: np.ndarray, smoothing: float) -> np.ndarray:
@@ -142,34 +139,26 @@ def log_ratios(raw: np.ndarray, trusted: np.ndarray, smoothing: float) -> np.nda
     return np.where(raw > 0, np.log(np.where(raw > 0, target, 1) / np.where(raw > 0, share, 1)), 0.0)
 
 
-def trusted_sample(labels: DataFrame, limit: int) -> np.ndarray:
-    """Ids of at most ``limit`` documents marked as good, chosen by a hash of the id."""
-    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    rows = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).collect()
-    return np.array([r[0] for r in rows], np.int64)
-
-
 def quality_rules(
     docs: DataFrame,
     labels: DataFrame,
     min_words: int = 20,
     max_repeat_share: float = 0.3,
     min_llr: float = -0.12,
-    trusted_limit: int = 20_000,
     smoothing: float = 100_000.0,
 ) -> DataFrame:
     """Judge every document of ``docs`` (``doc_id``, ``text``; further columns are ignored).
 
-    ``labels`` (``doc_id``, ``quality``) names trusted documents; at most ``trusted_limit`` of
-    them, chosen by hash, make up the trusted multinomial. The counts of the raw corpus cover
-    every document. Returned per input row: the counts, ``base_failed`` (fewer than
+    ``labels`` (``doc_id``, ``quality``) names trusted documents; all of them with quality 1
+    make up the trusted multinomial. The counts of the raw corpus cover every document. Returned per input row: the counts, ``base_failed`` (fewer than
     ``min_words`` words, or more than ``max_repeat_share`` of the words in repeated runs of
     eight), ``llr`` and ``kept`` (not ``base_failed`` and ``llr >= min_llr``). A null or empty
     text has no words, an ``llr`` of 0 and fails the fixed rules; repeated rows are judged each.
     Without trusted documents every ratio is 0 and the fixed rules alone decide.
     """
-    raw, trusted = bucket_counts(docs, trusted_sample(labels, trusted_limit))
-    ratios = log_ratios(raw, trusted, smoothing)
+    good = labels.where("quality = 1").select("doc_id").distinct()
+    trusted = docs.select("doc_id", "text").join(good, "doc_id", "left_semi")
+    ratios = log_ratios(bucket_counts(docs), bucket_counts(trusted), smoothing)
     shared = docs.sparkSession.sparkContext.broadcast(ratios.astype(np.float32))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

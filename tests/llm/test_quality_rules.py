@@ -52,3 +52,10 @@ def test_empty_tables_and_nulls(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     out = quality_rules(docs, spark.createDataFrame([], "doc_id long, quality int")).collect()
     assert len(out) == len(rows) and not any(r.kept for r in out)
+
+
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(25_000).selectExpr("id AS doc_id", "concat('word', id, ' and') AS text")
+    labels = docs.selectExpr("doc_id", "1 AS quality")
+    # Where all documents are trusted, the two multinomials are the same.
+    assert quality_rules(docs, labels).where("abs(llr) > 1e-6").count() == 0
