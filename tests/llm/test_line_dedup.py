@@ -5,11 +5,11 @@ import random
 from cerrado.llm.line_dedup import remove_repeated_units, units
 
 
-def plain(rows, min_words=5):
+def plain(rows):
     seen, out = set(), {}
     for doc_id, text in sorted(rows):
         kept, at = [], 0
-        for start, end, digest in units(text, min_words):
+        for start, end, digest in units(text):
             if digest in seen:
                 kept.append(text[at:start])
                 at = end
@@ -36,3 +36,10 @@ def test_repeated_rows_and_empty_table(spark):
     out = remove_repeated_units(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.kept) for r in out) == [(1, rows[0][1]), (1, rows[0][1]), (2, "")]
     assert remove_repeated_units(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_short_units_of_a_copy_go(spark):
+    texts = ["Yes. No.\nWho is it? Me.\n\nOh. Do come in. Sit.\n", "春天来了，小鸟在树上唱歌，孩子们去河边玩。大家都很高兴。\n好。", "Hi."]
+    rows = [(10 * copy + i, text) for copy in range(2) for i, text in enumerate(texts)] + [(30, "Well. " + texts[0] + "Yes. Bye.")]
+    out = {r.doc_id: r.kept for r in remove_repeated_units(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {**dict(enumerate(texts)), 10: "", 11: "", 12: "", 30: "Well. Yes. Bye."}
