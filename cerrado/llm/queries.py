@@ -18,7 +18,7 @@ from cerrado.llm.quality_rules import quality_rules
 from cerrado.llm.simhash import near_duplicates
 from cerrado.llm.suffix_dedup import remove_repeats
 from cerrado.llm.tables import word_count, written
-from cerrado.llm.url_filter import judge_urls, url_host
+from cerrado.llm.url_filter import judge_urls, least_wrong_limit, url_host, url_path
 from cerrado.sources.tables import read_table
 
 
@@ -58,7 +58,7 @@ def document_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     labels = read_table(spark, source_dir, "labels")
     model = fit(docs.where(~held_out()), labels.where(~held_out()))
     return quality_scores(docs, model).select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= MIN_SCORE).cast("int").alias("predicted")
     )
 
 
@@ -83,21 +83,35 @@ def document_repeated_units(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-#: Share of a page's words that may carry marks of spam before its outcome counts as bad.
-SPAM_SHARE = 0.1
+#: Documents and pages scored below this count as bad.
+MIN_SCORE = 0.3
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
 
+def page_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``host``, ``good`` and ``held_out`` of every page.
+
+    The quality model of the labelled documents judges the page's main text and the words of its url.
+    """
+    pages = main_text(read_table(spark, source_dir, "pages").select("page_id", "url", "html"))
+    url_words = F.regexp_replace(F.concat_ws("", url_host("url"), url_path("url")), r"[^\p{L}\p{N}]+", " ")
+    judged = pages.select(
+        F.struct(url_host("url").alias("host"), held_out("page_id").alias("held_out")).alias("page"),
+        F.concat_ws("\n", "main_text", url_words).alias("text"),
+    )
+    model = fit(read_table(spark, source_dir, "documents").select("doc_id", "text"), read_table(spark, source_dir, "labels"))
+    return quality_scores(judged, model).select("page.host", (F.col("score") >= MIN_SCORE).alias("good"), "page.held_out")
+
+
 def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Verdict on the url of every page, by rules and then by the reputation of its host.
 
-    A page's outcome is labelled by its words: bad if many end in runs of symbols or
-    exclamation marks.
+    The share of good pages that a host needs is the one that errs least on held-out pages.
     """
-    pages = read_table(spark, source_dir, "pages")
-    marks = F.regexp_count("html", F.lit(r"[#$%*]{3}|!!|(?:&amp;){3}"))
-    outcomes = pages.select(url_host("url").alias("host"), (marks <= SPAM_SHARE * word_count("html")).alias("good"))
-    return judge_urls(pages.select("page_id", "url"), outcomes, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+    pages = read_table(spark, source_dir, "pages").select("page_id", "url")
+    outcomes = written(page_outcomes(spark, source_dir))
+    verdicts = judge_urls(pages, outcomes, URL_RULES, min_share=least_wrong_limit(outcomes))
+    return verdicts.select("page_id", "host", "path", "rule", "verdict")
 
 
 def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -88,6 +88,25 @@ def prior_strength(groups: DataFrame) -> float:
     return 1 / min(max((found - expected) / scale, 1e-3), 0.9) - 1
 
 
+def least_wrong_limit(outcomes: DataFrame, z: float = 2.0) -> float:
+    """The ``min_share`` for ``judge_urls`` that gives the fewest wrong verdicts on held-out pages.
+
+    ``outcomes`` has ``host``, ``good`` and a boolean ``held_out`` per labelled page. Hosts are rated
+    by the other pages. Wrong is to block a good page or to allow a bad one; of equal limits the
+    lowest is taken, and 0 blocks nothing.
+    """
+    known = host_reputation(outcomes.where("not held_out"))
+    percent = F.floor(100 * (F.col("share") + z * F.col("spread"))).cast("int")
+    judged = outcomes.where("held_out and good is not null").join(known.select("host", percent.alias("percent")), "host")
+    gains = judged.where("percent < 100").groupBy("percent").agg(F.sum(F.when(F.col("good"), -1).otherwise(1)).alias("gain"))
+    limit, best, total = 0, 0, 0
+    for percent, gain in sorted(tuple(r) for r in gains.collect()):
+        total += gain
+        if total > best:
+            limit, best = percent + 1, total
+    return limit / 100
+
+
 def judge_urls(
     pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]] = (), min_share: float = 0.5, z: float = 2.0
 ) -> DataFrame:

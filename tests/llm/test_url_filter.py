@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cerrado.llm.url_filter import host_reputation, judge_urls
+from cerrado.llm.url_filter import host_reputation, judge_urls, least_wrong_limit
 
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
@@ -38,3 +38,13 @@ def test_few_outcomes_lean_on_the_domain(spark):
     pages = spark.createDataFrame([(f"http://{h}/",) for h in ("h1.bad.com", "h1.good.com", "new.good.com", "unseen.com")], "url string")
     verdicts = {r.host: r.verdict for r in judge_urls(pages, spark.createDataFrame(rows, "host string, good boolean").where(F.lit(True))).collect()}
     assert verdicts == {"h1.bad.com": "block", "h1.good.com": "allow", "new.good.com": "allow", "unseen.com": "allow"}
+
+
+def test_limit_errs_least_on_held_out_pages(spark):
+    def outcomes(bad_share):
+        rows = [(f"h{i}.{kind}.com", j % 10 >= bad, j % 4 == 0) for kind, bad in (("bad", bad_share), ("good", 1)) for i in range(20) for j in range(100)]
+        return spark.createDataFrame(rows, "host string, good boolean, held_out boolean")
+
+    assert 0.2 < least_wrong_limit(outcomes(8)) < 0.9
+    # Hosts with mostly good pages are not worth blocking.
+    assert least_wrong_limit(outcomes(2)) == 0
