@@ -55,7 +55,7 @@ def rule_counts(piece: W.Piece, words: W.Words) -> dict[str, np.ndarray]:
     """The counts behind the fixed rules, one value per text."""
     data, offsets = piece.data, piece.offsets
     character = (data & 0xC0) != 0x80
-    inside = W.byte_map(lower=False)[data] != 0
+    inside = W.byte_map(lower=False)[data] != W.GAP
     symbol = np.zeros(256, bool)
     symbol[list(SYMBOLS)] = True
 

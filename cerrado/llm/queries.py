@@ -13,6 +13,7 @@ from cerrado.llm.decontaminate import with_benchmark_matches
 from cerrado.llm.html_extract import main_text
 from cerrado.llm.line_dedup import remove_repeated_units
 from cerrado.llm.mixing import mixture_plan, with_taken
+from cerrado.llm.periodic_runs import collapse_runs
 from cerrado.llm.quality_classifier import fit, quality_scores
 from cerrado.llm.quality_rules import quality_rules
 from cerrado.llm.simhash import near_duplicates
@@ -134,3 +135,25 @@ def documents_with_benchmark_items(spark: SparkSession, source_dir: str) -> Data
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     found = with_benchmark_matches(docs, benchmark_items(spark, source_dir))
     return found.select("doc_id", F.explode("matches").alias("m")).select("doc_id", "m.*")
+
+
+def repeated_run_report(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in ``docs`` (``doc_id``, ``text``): the strongest one, and digests of all and of the rest.
+
+    The strongest run repeats its period most often; of equal ones the first counts, then that of
+    the shorter period. Without a run its columns are null.
+    """
+    # Lengths lie far below 2**26, so equal quotients are equal fractions.
+    rank = lambda r: F.struct((r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length"))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    found = collapse_runs(docs.select("doc_id", "text")).withColumn("best", F.array_max(F.transform("runs", rank)))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.start")).alias("start"),
+        "best.length",
+        (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )

@@ -59,12 +59,16 @@ def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[Piece]:
         first = last
 
 
+#: Marks a separator in a byte map; no UTF-8 text holds this byte.
+GAP = 0xFF
+
+
 def byte_map(lower: bool = True, separators: bytes = SPACES) -> np.ndarray:
-    """A table of 256 bytes: 0 for a separator, else the byte itself (A-Z lower-cased if asked)."""
+    """A table of 256 bytes: ``GAP`` for a separator, else the byte itself (A-Z lower-cased if asked)."""
     table = np.arange(256, dtype=np.uint8)
     if lower:
         table[65:91] += 32
-    table[list(separators)] = 0
+    table[list(separators)] = GAP
     return table
 
 
@@ -123,9 +127,9 @@ def all_range_hashes(sums: np.ndarray, size: int) -> np.ndarray:
 
 
 def words_of(piece: Piece, table: np.ndarray) -> Words:
-    """The words of each text: maximal runs of bytes that ``table`` does not map to 0."""
+    """The words of each text: maximal runs of bytes that ``table`` does not map to ``GAP``."""
     mapped = table[piece.data]
-    inside = mapped != 0
+    inside = mapped != GAP
     bounds = piece.offsets
     before = np.zeros(len(inside), bool)
     before[1:] = inside[:-1]
