@@ -13,6 +13,7 @@ from cerrado.llm.decontaminate import with_benchmark_matches
 from cerrado.llm.html_extract import main_text
 from cerrado.llm.line_dedup import remove_repeated_units
 from cerrado.llm.mixing import mixture_plan, with_taken
+from cerrado.llm.nearest_vectors import nearest_vectors
 from cerrado.llm.periodic_runs import collapse_runs
 from cerrado.llm.quality_classifier import fit, quality_scores
 from cerrado.llm.quality_rules import quality_rules
@@ -157,3 +158,10 @@ def repeated_run_report(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform("runs", line), "").cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest rows of ``embeddings`` for one row in twenty, by inner product and without loss."""
+    rows = read_table(spark, source_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    found = nearest_vectors(rows.where("vec_id % 20 = 0"), rows, k=20)
+    return found.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
