@@ -92,20 +92,46 @@ def _at(data: np.ndarray, index: np.ndarray, value: int) -> np.ndarray:
     return found
 
 
+def text_buckets(batch: pa.RecordBatch) -> Iterator[tuple[W.Piece, np.ndarray, np.ndarray]]:
+    """Buckets and text numbers of the n-grams of a batch, piece by piece."""
+    table = W.byte_map(lower=False)
+    for piece in W.pieces(batch.column("text")):
+        yield piece, *ngram_buckets(W.words_of(piece, table))
+
+
+def document_buckets(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the buckets of its n-grams, two bytes each: less than the text to move to a join."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece, buckets, row in text_buckets(batch):
+                order = np.argsort(row, kind="stable")
+                data = pa.py_buffer(buckets[order].astype(np.uint16))
+                offsets = 2 * np.searchsorted(row[order], np.arange(piece.size + 1)).astype(np.int32)
+                listed = pa.BinaryArray.from_buffers(pa.binary(), piece.size, [None, pa.py_buffer(offsets), data])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(piece.first, piece.size).cast(pa.int64()), listed], ["doc_id", "buckets"])
+
+    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, buckets binary")
+
+
 def bucket_counts(docs: DataFrame) -> np.ndarray:
-    """N-gram counts per bucket over all of ``docs``.
+    """N-gram counts per bucket over all of ``docs``, given with their ``text`` or their ``buckets``.
 
     Each task sums its own documents; ``SLICES`` reducers add up the tasks. What reaches the
     driver has a fixed size (one number per bucket), whatever the corpus holds.
     """
+    column = "buckets" if "buckets" in docs.columns else "text"
     width = (1 << BUCKET_BITS) // SLICES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, total = W.byte_map(lower=False), np.zeros(1 << BUCKET_BITS, np.int64)
+        total = np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in batches:
-            for piece in W.pieces(batch.column("text")):
-                buckets, _ = ngram_buckets(W.words_of(piece, table))
-                total += np.bincount(buckets, minlength=1 << BUCKET_BITS)
+            if column == "text":
+                given = (buckets for _, buckets, _ in text_buckets(batch))
+            else:
+                given = (np.frombuffer(x.as_buffer(), np.uint16) for x in batch.column(column))
+            for buckets in given:
+                np.add.at(total, buckets, 1) if len(buckets) < 4096 else np.add(total, np.bincount(buckets, minlength=len(total)), out=total)
         parts = [total[i * width : (i + 1) * width].tobytes() for i in range(SLICES)]
         yield pa.RecordBatch.from_pydict({"slice": pa.array(range(SLICES), pa.int32()), "counts": parts})
 
@@ -120,23 +146,29 @@ def bucket_counts(docs: DataFrame) -> np.ndarray:
         )
 
     schema = "slice int, counts binary"
-    summed = docs.select("text").mapInArrow(count, schema).repartition(SLICES, "slice").mapInArrow(add, schema)
+    summed = docs.select(column).mapInArrow(count, schema).repartition(SLICES, "slice").mapInArrow(add, schema)
     counts = np.zeros(1 << BUCKET_BITS, np.int64)
     for part, values in summed.collect():
         counts[part * width : (part + 1) * width] = np.frombuffer(values, np.int64)
     return counts
 
 
-def log_ratios(raw: np.ndarray, trusted: np.ndarray, smoothing: float) -> np.ndarray:
-    """Log of trusted over raw probability per bucket.
+def mean_log_ratio(buckets: np.ndarray, row: np.ndarray, n_rows: int, raw: np.ndarray, trusted: np.ndarray, smoothing: float) -> np.ndarray:
+    """Mean over each text's n-grams of the log of trusted over raw probability.
 
-    The trusted counts are smoothed with ``smoothing`` n-grams drawn from the raw corpus, so a
-    bucket that the trusted documents never use gets a low but finite ratio, and a bucket that
-    the corpus never uses gets 0.
+    The trusted counts are smoothed with ``smoothing`` n-grams drawn from the raw corpus, so an n-gram
+    that the trusted documents never use gets a low but finite ratio. A text says nothing about
+    how common its own n-grams are elsewhere, so they are taken out of the raw counts (but for those that trusted
+    documents account for); an n-gram that no other text uses counts as 0.
     """
-    share = raw / max(raw.sum(), 1)
-    target = (trusted + smoothing * share) / (trusted.sum() + smoothing)
-    return np.where(raw > 0, np.log(np.where(raw > 0, target, 1) / np.where(raw > 0, share, 1)), 0.0)
+    entry, place, own = np.unique(row << BUCKET_BITS | buckets, return_inverse=True, return_counts=True)
+    bucket, text = entry & ((1 << BUCKET_BITS) - 1), entry >> BUCKET_BITS
+    out = np.minimum(own, raw[bucket] - trusted[bucket])
+    left = raw[bucket] - out
+    share = left / np.maximum(raw.sum() - np.bincount(text, out, minlength=n_rows), 1)[text]
+    target = (trusted[bucket] + smoothing * share) / (trusted.sum() + smoothing)
+    ratio = np.where(left > 0, np.log(np.where(left > 0, target, 1) / np.where(left > 0, share, 1)), 0.0)
+    return np.bincount(row, ratio[place], minlength=n_rows) / np.maximum(np.bincount(row, minlength=n_rows), 1)
 
 
 def quality_rules(
@@ -150,26 +182,25 @@ def quality_rules(
     """Judge every document of ``docs`` (``doc_id``, ``text``; further columns are ignored).
 
     ``labels`` (``doc_id``, ``quality``) names trusted documents; all of them with quality 1
-    make up the trusted multinomial. The counts of the raw corpus cover every document. Returned per input row: the counts, ``base_failed`` (fewer than
-    ``min_words`` words, or more than ``max_repeat_share`` of the words in repeated runs of
-    eight), ``llr`` and ``kept`` (not ``base_failed`` and ``llr >= min_llr``). A null or empty
-    text has no words, an ``llr`` of 0 and fails the fixed rules; repeated rows are judged each.
-    Without trusted documents every ratio is 0 and the fixed rules alone decide.
+    make up the trusted multinomial, and the counts of the raw corpus cover every document. Returned
+    per input row: the counts, ``base_failed`` (fewer than ``min_words`` words, or more than
+    ``max_repeat_share`` of the words in repeated runs of eight), ``llr`` and ``kept`` (not
+    ``base_failed`` and ``llr >= min_llr``). A null or empty text has no words, an ``llr`` of 0 and
+    fails the fixed rules; repeated rows are judged each. Without trusted documents every ratio is 0 and the
+    fixed rules alone decide. A task needs about 40 bytes of memory for each byte of its longest text.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    trusted = docs.select("doc_id", "text").join(good, "doc_id", "left_semi")
-    ratios = log_ratios(bucket_counts(docs), bucket_counts(trusted), smoothing)
-    shared = docs.sparkSession.sparkContext.broadcast(ratios.astype(np.float32))
+    # One way to join at every size: what is moved must not change as the labels grow.
+    trusted = document_buckets(docs).join(good.hint("merge"), "doc_id", "left_semi")
+    counts = docs.sparkSession.sparkContext.broadcast((bucket_counts(docs), bucket_counts(trusted)))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, ratio = W.byte_map(lower=False), shared.value
+        table = W.byte_map(lower=False)
         for batch in batches:
             for piece in W.pieces(batch.column("text")):
                 words = W.words_of(piece, table)
                 out = rule_counts(piece, words)
-                buckets, row = ngram_buckets(words)
-                total = np.bincount(row, ratio[buckets], minlength=piece.size)
-                llr = total / np.maximum(np.bincount(row, minlength=piece.size), 1)
+                llr = mean_log_ratio(*ngram_buckets(words), piece.size, *counts.value, smoothing)
                 n, repeat = out["n_words"], out["n_repeat_words"]
                 failed = (n < min_words) | (100 * repeat > round(100 * max_repeat_share) * n)
                 ids = batch.column("doc_id").slice(piece.first, piece.size)

@@ -1,11 +1,14 @@
 """Fixed rules against a plain version in Python, and the likelihood ratio on a small corpus."""
 
+import math
 import random
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 
-from cerrado.llm.quality_rules import quality_rules
+from cerrado.llm.quality_rules import mean_log_ratio, quality_rules
 
 
 def plain(text):
@@ -23,7 +26,7 @@ def plain(text):
 
 def some_texts():
     rng = random.Random(5)
-    bits = ["a", "b", "cd ", "é", " ", "\n", "\n\n", "x y z\n", "\t", "#", "|", "\r\n", "ß€ ", "one two three four five six seven eight "]
+    bits = ["a", "b", "cd ", "é", " ", "\n", "\n\n", "x y z\n", "\t", "#", "|", "\r\n", "ß€ ", "\0", "one two three four five six seven eight "]
     made = ["".join(rng.choice(bits) for _ in range(rng.randrange(60))) for _ in range(300)]
     return [None, "", "\n", " ", "a\na", "a\na\n", "\na", "a \na", *made, "word " * 600, "x" * 5000]
 
@@ -59,3 +62,23 @@ def test_every_trusted_document_counts(spark):
     labels = docs.selectExpr("doc_id", "1 AS quality")
     # Where all documents are trusted, the two multinomials are the same.
     assert quality_rules(docs, labels).where("abs(llr) > 1e-6").count() == 0
+
+
+def test_ratio_equals_a_plain_version():
+    rng = np.random.default_rng(2)
+    texts = [rng.integers(0, 40, rng.integers(1, 60)) for _ in range(30)]
+    texts[3] = np.array([50, 50, 51])  # n-grams that no other text has
+    trusted = range(0, 30, 4)
+    raw, good = Counter(np.concatenate(texts).tolist()), Counter(np.concatenate([texts[i] for i in trusted]).tolist())
+    want = []
+    for text in texts:
+        own = {b: min(n, raw[b] - good[b]) for b, n in Counter(text.tolist()).items()}
+        rest = raw.total() - sum(own.values())
+        ratios = []
+        for b in text.tolist():
+            share = (raw[b] - own[b]) / rest
+            ratios.append(math.log((good[b] + 100 * share) / (good.total() + 100) / share) if share else 0)
+        want.append(sum(ratios) / len(ratios))
+    counts = [np.array([c[b] for b in range(1 << 16)]) for c in (raw, good)]
+    got = mean_log_ratio(np.concatenate(texts), np.repeat(np.arange(30), list(map(len, texts))), 30, *counts, 100)
+    assert np.allclose(got, want) and got[3] == 0
