@@ -65,8 +65,7 @@ def remove_repeated_units(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
     one document; documents without an id come last.
     """
     docs = docs.drop("removed", "kept")
-    text_key = (F.crc32(F.coalesce("text", F.lit(""))) % 2**31).cast("int")
-    keyed = docs.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("__doc"), text_key.alias("__text"), "*")
+    keyed = docs.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("__doc"), F.xxhash64("text").alias("__text"), "*")
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,7 +76,7 @@ def remove_repeated_units(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
                     if place < first.get(digest, (2**63, 0, 0)):
                         first[digest] = place
             if first:
-                columns = [pa.array(first, pa.binary()), *(pa.array(c, t) for c, t in zip(zip(*first.values()), (pa.int64(), pa.int32(), pa.int32())))]
+                columns = [pa.array(first, pa.binary()), *(pa.array(c, t) for c, t in zip(zip(*first.values()), (pa.int64(), pa.int32(), pa.int64())))]
                 yield pa.RecordBatch.from_arrays(columns, ["digest", "__doc", "number", "__text"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +101,7 @@ def remove_repeated_units(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
             yield pa.RecordBatch.from_pydict({**columns, "kept": pa.array(kept, pa.string())})
 
     schema = T.StructType([*docs.schema, *_ADDED])
-    found = keyed.select(*_KEY, "text").mapInArrow(digests, "digest binary, __doc long, number int, __text int")
+    found = keyed.select(*_KEY, "text").mapInArrow(digests, "digest binary, __doc long, number int, __text long")
     earliest = found.groupBy("digest").agg(F.min(F.struct("__doc", "number", "__text")).alias("at")).select("at.*")
     firsts = earliest.groupBy(*_KEY).agg(F.collect_list("number").alias("firsts"))
     return keyed.join(firsts, _KEY, "left").mapInArrow(cut, schema)

@@ -75,7 +75,8 @@ def document_repeated_units(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sentences and lines of every document that stand earlier in the corpus, and a digest of the rest."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0))
-    return remove_repeated_units(docs).select(
+    # About twenty words: shorter phrases recur in texts that nobody copied.
+    return remove_repeated_units(docs, min_chars=120).select(
         "doc_id",
         n_bytes.cast("long").alias("n_bytes"),
         (n_bytes - F.octet_length("kept")).cast("long").alias("n_removed"),

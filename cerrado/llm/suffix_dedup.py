@@ -2,7 +2,7 @@
 
 A byte goes if a string of ``length`` bytes that covers it also starts earlier: in a document
 of smaller id, or earlier in the same document. The work is cut up so that no text is compared
-with another as a whole and no group of equal strings meets in one task:
+with another as a whole, and equal strings are reduced to the first before they meet:
 
 1. Every window of ``length`` bytes is assigned to the first smallest hash among its
    ``ANCHOR``-byte strings. Windows with their anchor in one place form a segment; equal windows
@@ -36,6 +36,8 @@ SIZE_BITS = 16
 SIZE = (1 << SIZE_BITS) - 1
 #: Different segments of one anchor beyond which its windows are dealt out by their own hash.
 CROWDED = 512
+#: Set in a run whose anchor is crowded; a start takes fewer bits.
+CROWD_BIT = 1 << 62
 #: Bytes of segments that are indexed together.
 SHARD_BYTES = 1 << 20
 
@@ -103,15 +105,15 @@ def _bytes_of_runs(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: dict[tuple, tuple] = {}
-            rows = zip(*(batch.column(c).to_pylist() for c in ("__doc", "__text", "shared")), strict=True)
-            for i, (doc, text, shared) in enumerate(rows):
+            rows = zip(*(batch.column(c).to_pylist() for c in ("__doc", "__text", "shared", "anchors")), strict=True)
+            for i, (doc, text, shared, anchors) in enumerate(rows):
                 if not shared:
                     continue
                 data = memoryview(batch.column("text")[i].as_buffer())
-                for x in shared:
-                    start, n = x["run"] >> SIZE_BITS, x["run"] & SIZE
-                    if x["crowd"] <= CROWDED:
-                        out[x["anchor"], doc, text, x["run"]] = (bytes(data[start : start + n + length - 1]),)
+                for run, anchor in zip(shared, anchors, strict=True):
+                    start, n = (run & ~CROWD_BIT) >> SIZE_BITS, run & SIZE
+                    if not run & CROWD_BIT:
+                        out[anchor, doc, text, run] = (bytes(data[start : start + n + length - 1]),)
                         continue
                     for s in range(start, start + n):
                         window = bytes(data[s : s + length])
@@ -128,7 +130,7 @@ def _bytes_of_runs(length: int):
     return cut
 
 
-_SHARD_TYPES = {"anchor": pa.int64(), "bytes": pa.binary(), "__doc": pa.int64(), "__text": pa.int32(), "run": pa.int64()}
+_SHARD_TYPES = {"anchor": pa.int64(), "bytes": pa.binary(), "__doc": pa.int64(), "__text": pa.int64(), "run": pa.int64()}
 
 
 def _first_runs(table: pa.Table, length: int) -> pa.RecordBatch:
@@ -240,27 +242,30 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
         raise ValueError(f"length must be over {ANCHOR} and at most {SIZE}")
     docs = docs.drop("removed", "kept")
     keyed = docs.select(
-        F.coalesce("doc_id", F.lit(2**63 - 1)).alias("__doc"), (F.crc32(F.coalesce("text", F.lit(""))) % 2**31).cast("int").alias("__text"), "*"
+        F.coalesce("doc_id", F.lit(2**63 - 1)).alias("__doc"), F.xxhash64("text").alias("__text"), "*"
     )
     segments = keyed.select(*_KEY, "text").mapInArrow(
-        _segments(length), "anchor long, segment long, __doc long, run long, __text int"
+        _segments(length), "anchor long, segment long, __doc long, run long, __text long"
     )
     # The first of equal segments stays; crowd is the number of different segments of an anchor.
     same_anchor = Window.partitionBy("anchor")
     before = F.lag("segment").over(same_anchor.orderBy("segment", "__doc", "run"))
     firsts = segments.select("*", F.coalesce(before != F.col("segment"), F.lit(True)).alias("first"))
     firsts = firsts.select("*", F.sum(F.col("first").cast("int")).over(same_anchor).alias("crowd")).where("first")
+    marked = F.when(F.col("crowd") > CROWDED, F.col("run").bitwiseOR(F.lit(CROWD_BIT))).otherwise(F.col("run"))
+    # Lists of plain numbers take less than half the room of a list of structs.
     per_doc = firsts.groupBy(*_KEY).agg(
         F.collect_list(F.when(F.col("crowd") == 1, F.col("run"))).alias("alone"),
-        F.collect_list(F.when(F.col("crowd") > 1, F.struct("anchor", "run", "crowd"))).alias("shared"),
+        F.collect_list(F.when(F.col("crowd") > 1, marked)).alias("shared"),
+        F.collect_list(F.when(F.col("crowd") > 1, F.col("anchor"))).alias("anchors"),
     )
     texts = keyed.join(per_doc, _KEY, "left")
     # Both uses of texts read all of its columns, so that Spark shuffles the texts once.
     shards = texts.mapInArrow(
-        _bytes_of_runs(length), "anchor long, bytes binary, __doc long, __text int, run long"
+        _bytes_of_runs(length), "anchor long, bytes binary, __doc long, __text long, run long"
     )
     first_shared = shards.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _index_shards(length), "__doc long, __text int, run long"
+        _index_shards(length), "__doc long, __text long, run long"
     )
     confirmed = first_shared.groupBy(*_KEY).agg(F.collect_list("run").alias("first_shared"))
     schema = T.StructType([*docs.schema, *_ADDED])

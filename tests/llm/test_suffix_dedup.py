@@ -1,6 +1,7 @@
 """Repeated byte strings against a brute-force version."""
 
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -66,6 +67,21 @@ def test_whole_characters_stay_readable(spark):
         assert len(exact[r.doc_id]) <= len(bytes(r.kept).decode().encode())
 
 
+def test_texts_of_equal_checksum_under_one_id(spark):
+    rng, seen = random.Random(3), {}
+    while True:
+        text = f"{rng.getrandbits(200):060x}"
+        other = seen.setdefault(zlib.crc32(text.encode()) % 2**31, text)
+        if other != text:
+            break
+    shared = "the same words stand in both of these texts, one after the other"
+    rows = [(i, said) for i in (None, 5) for said in (text + shared, other, shared + other)]
+    out = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 40).collect()
+    # The rows with an id come first, so nothing is left of the others.
+    assert len(out) == 6 and all(not r.kept for r in out if r.doc_id is None)
+    assert sum(len(r.kept) for r in out) == len(text + shared + other)
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = " ".join(map(str, range(100)))
     rows = [(1, text), (1, text), (2, text)]
