@@ -2,82 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cerrado.functions.text import collapse_spaces, upper_then_strip
+from cerrado.sources.csv import read_csv_folder
 from cerrado.sources.sinks import write_parquet, write_trusted_csv
 
-_MONEY = "decimal(12,3)"
-SERVICE_TYPES = {"IsActive": "boolean", "Code": "string", "Desc": "string", "Cate": "string", "Price": _MONEY, "Cost": _MONEY}
-PRODUCT_TYPES = {
-    "IsActive": "boolean", "Code": "string", "Description": "string", "Supplier": "string", "Brand": "string",
-    "Category": "string", "Price": _MONEY, "On Hand": "int", "Minimum": "int", "Maximum": "int", "Cost": _MONEY,
-    "COG": _MONEY, "YTD": _MONEY, "Package": "boolean",
-}
-#: A field with the comma before it; inside quotes, commas are text and quotes are doubled.
-_FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
-
-
-def _fields(line: str) -> Column:
-    """The fields of a comma-separated line; an empty field is NULL."""
-
-    def value(field: Column) -> Column:
-        inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
-
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1)), value)
-
-
-def read_export(spark: SparkSession, folder: str, glob: str, types: Mapping[str, str]) -> DataFrame:
-    """Lines of the CSV exports in ``folder`` that match ``glob``, each column found by its header name.
-
-    Returns ``source_file``, ``line_no``, ``raw_line``, ``readable`` (every non-empty field fits its
-    type) and the columns of ``types``. The order of columns may differ from file to file. Stops
-    with an error if a file lacks a column.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
-    lines = F.split(F.regexp_replace(F.decode("content", "UTF-8"), "^\\ufeff", ""), r"\r?\n")
-    split = files.select(F.col("path").alias("source_file"), lines.alias("lines")).withColumn("first", F.get("lines", F.lit(0)))
-    headed = split.select("source_file", "lines", _fields("first").alias("header"))
-    complete = F.forall(F.array(*map(F.lit, types)), lambda name: F.array_position("header", name) > 0)
-    short = headed.where(~F.coalesce(complete, F.lit(False))).select("source_file").first()
-    if short:
-        raise ValueError(f"{short.source_file} lacks an expected column; expected: {', '.join(types)}")
-
-    rows = headed.select("source_file", "header", F.posexplode("lines").alias("pos", "raw_line")).where("pos > 0 and raw_line != ''")
-    rows = rows.withColumn("fields", _fields("raw_line"))
-    texts = rows.select(
-        "source_file",
-        (F.col("pos") + 1).alias("line_no"),
-        "raw_line",
-        *[F.get("fields", (F.array_position("header", name) - 1).cast("int")).alias(name) for name in types],
-    )
-    typed = {name: F.col(f"`{name}`").try_cast(kind) for name, kind in types.items()}
-    readable = F.lit(True)
-    for name, value in typed.items():
-        readable &= F.col(f"`{name}`").isNull() | value.isNotNull()
-    return texts.select("source_file", "line_no", "raw_line", readable.alias("readable"), *[v.alias(n) for n, v in typed.items()])
+SERVICES_SCHEMA = "IsActive boolean, Code string, Desc string, Cate string, Price decimal(12,3), Cost decimal(12,3)"
+PRODUCTS_SCHEMA = (
+    "IsActive boolean, Code string, Description string, Supplier string, Brand string, Category string, "
+    "Price decimal(12,3), On_Hand int, Minimum int, Maximum int, Cost decimal(12,3), COG decimal(12,3), "
+    "YTD decimal(12,3), Package boolean"
+)
 
 
 def salon_catalogue_files(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame:
     """Write one trusted CSV of all services and products exported to ``raw_dir``, and return its rows.
 
-    Text is upper case, without accents and single-spaced. Lines with an unreadable field go to
-    ``output_dir`` + ``_quarantine`` with their file and raw text.
+    Text is upper case, without accents and single-spaced. Records with an unreadable field go to
+    ``output_dir`` + ``_quarantine`` with their file and raw text. Columns are found by header name, and a
+    file that lacks one stops the job.
     """
-    services = read_export(spark, raw_dir, "services_*.csv", SERVICE_TYPES)
-    products = read_export(spark, raw_dir, "products_*.csv", PRODUCT_TYPES)
+    services = read_csv_folder(spark, raw_dir, SERVICES_SCHEMA, "services_*.csv", multi_line=True, rejects=True)
+    products = read_csv_folder(spark, raw_dir, PRODUCTS_SCHEMA, "products_*.csv", multi_line=True, rejects=True)
     services = services.withColumnsRenamed({"Desc": "Description", "Cate": "Category"})
-    common = ["source_file", "line_no", "raw_line", "readable", "Code", "Description", "Category", "Price", "Cost", "IsActive"]
+    common = ["source_file", "raw_line", "Code", "Description", "Category", "Price", "Cost", "IsActive"]
     both = services.select(F.lit("SERVICE").alias("kind"), *common).union(products.select(F.lit("PRODUCT").alias("kind"), *common))
-    trusted = both.where("readable").select(
+    trusted = both.where("raw_line is null").select(
         "kind",
         *[collapse_spaces(upper_then_strip(F.col(c))).alias(c.upper()) for c in ("Code", "Description", "Category")],
         *[F.col(c).alias(c.upper()) for c in ("Price", "Cost", "IsActive")],
     )
-    write_parquet(both.where("not readable").select("source_file", "line_no", "raw_line"), f"{output_dir.rstrip('/')}_quarantine")
+    write_parquet(both.where("raw_line is not null").select("source_file", "raw_line"), f"{output_dir.rstrip('/')}_quarantine")
     write_trusted_csv(trusted, output_dir)
     return trusted

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cerrado.plans import weather, weather_files
-from cerrado.sources.csv import read_csv, read_station_files
+from cerrado.sources.csv import read_csv, read_csv_folder, read_station_files
 from cerrado.sources.sinks import BOM, commit_dataframe, write_indexed_csv, write_trusted_csv
 
 # Made-up station file contents for the test: a preamble, an accented header and readings.
@@ -185,3 +185,51 @@ def test_command_line_runs_a_job(spark, sf0001, scratch):
     out = os.path.join(scratch, "cli_out")
     assert main(["run", "weather_daily_by_station", "--source", sf0001, "--output", out]) == 0
     assert spark.read.parquet(out).count() == weather.weather_daily_by_station(spark, sf0001).count()
+
+
+SERVICES = "Code string, `Sold On` date, Price decimal(12,3), Stock int"
+
+
+def write_exports(scratch, **files):
+    for name, text in files.items():
+        Path(scratch, f"{name}.csv").write_text(text, encoding="utf-8")
+
+
+def test_columns_are_found_by_header_name(spark, scratch):
+    write_exports(
+        scratch,
+        a="Code,Sold On,Price,Stock\nA,2024-01-02,1.5,3\n",
+        b="\ufeffStock,price,other,Sold-on,Code\n4,2.25,x,2024-01-03,\"B, \"\"b\"\"\"\n,,,,\n",
+    )
+    rows = read_csv_folder(spark, scratch, SERVICES)
+    assert rows.columns == ["Code", "Sold On", "Price", "Stock"]
+    assert sorted((r.Code, str(r["Sold On"]), str(r.Price), r.Stock) for r in rows.where("Code is not null").collect()) == [
+        ("A", "2024-01-02", "1.500", 3), ('B, "b"', "2024-01-03", "2.250", 4)
+    ]
+    assert [tuple(r) for r in rows.where("Code is null").collect()] == [(None,) * 4]
+
+
+@pytest.mark.parametrize("header", ["Code,Sold On,Price", "Code,Sold On,Price,Stock,stock"])
+def test_a_missing_or_doubled_column_stops_the_read(spark, scratch, header):
+    write_exports(scratch, good="Code,Sold On,Price,Stock\n", bad=header + "\n")
+    with pytest.raises(ValueError, match="bad.csv.*Stock"):
+        read_csv_folder(spark, scratch, SERVICES)
+
+
+def test_rejects_and_quoted_line_breaks(spark, scratch):
+    write_exports(scratch, a='Code,Sold On,Price,Stock\n"two\nlines",2024-01-02,1,1\nB,2024-01-02,n/a,1\nC,2024-01-02,1,--\n')
+    rows = read_csv_folder(spark, scratch, SERVICES, multi_line=True, rejects=True)
+    assert rows.where("raw_line is null").select("Code").collect() == [("two\nlines",)]
+    bad = rows.where("raw_line is not null").select("source_file", "raw_line").collect()
+    assert sorted(r.raw_line.strip() for r in bad) == ["B,2024-01-02,n/a,1", "C,2024-01-02,1,--"]
+    assert all(r.source_file.endswith("/a.csv") for r in bad)
+
+
+def test_an_empty_folder_gives_an_empty_table(spark, scratch):
+    Path(scratch, "note.txt").write_text("no export")
+    assert read_csv_folder(spark, scratch, SERVICES, rejects=True).collect() == []
+
+
+def test_preambles_are_read_once_per_file(spark, station_dir):
+    plan = read_station_files(spark, station_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract" not in plan[: plan.index("Generate")] and "regexp_extract" in plan
