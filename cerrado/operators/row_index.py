@@ -14,25 +14,27 @@ def with_row_index(df: DataFrame, order_by, name: str = "row_index", buckets: in
     """Add ``name``: 0..n-1 in ``order_by`` order, no gaps or repeats.
 
     A global ``row_number()`` would pull every row through one task. Instead
-    the rows are range-partitioned on the order keys, numbered inside each
-    range, and shifted by the row count of all earlier ranges. The offsets
+    the rows are range-partitioned on the order keys and sorted, numbered where they lie, and
+    shifted by the row count of all earlier ranges. The offsets
     table has one row per range (bounded by ``buckets``) and is broadcast.
     The numbered rows are checkpointed (``spark.checkpoint.dir``) so that the
-    numbering and the range sizes come from one evaluation.
+    numbering and the range sizes come from one evaluation; they stay in order, so a writer
+    needs no further sort.
     Rows equal in every order key are numbered in an arbitrary order among
     themselves, so pass keys that make the order total when that matters.
     """
     keys = _as_cols(order_by)
     n = buckets or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    bucketed = df.repartitionByRange(n, *keys).withColumn("__bucket", F.spark_partition_id())
+    # The id counts a partition's rows in its lower 33 bits; the partition number stands above them.
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn("__id", F.monotonically_increasing_id())
     # The range bounds come from a sample whose result can depend on the order rows arrive
-    # in; numbering and sizes must see the same buckets, so the numbered rows are written
+    # in; numbering and sizes must see the same ranges, so the numbered rows are written
     # once to the checkpoint folder and both are read from there.
-    local = bucketed.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__bucket").orderBy(*keys)) - 1
+    local = ranged.select(
+        *[F.col(f"`{c}`") for c in df.columns], F.shiftright("__id", 33).alias("__bucket"), F.col("__id").bitwiseAND((1 << 33) - 1).alias("__local")
     ).checkpoint(eager=True)
     sizes = local.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    # One row per bucket: a window without partition key is fine here.
+    # One row per range: a window without partition key is fine here.
     offsets = sizes.select(
         "__bucket",
         F.coalesce(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cerrado.functions.text import standardize_sex, to_binary
 from cerrado.plans import medical
 from cerrado.session import new_work_dir
-from cerrado.sources.sinks import write_indexed_csv
+from cerrado.sources.sinks import next_release, write_indexed_csv
 
 
 def recode_exceptions(appointments: DataFrame) -> DataFrame:
@@ -25,11 +25,16 @@ def recode_exceptions(appointments: DataFrame) -> DataFrame:
     return found.groupBy("e.field", "e.value").agg(F.count("*").alias("rows"), F.min("AppointmentID").alias("first_id"))
 
 
-def release_appointments(appointments: DataFrame, output_dir: str) -> DataFrame:
-    """Write the trusted appointments to ``output_dir`` if nothing stands in the way; returns the exceptions."""
+def release_appointments(appointments: DataFrame, published_dir: str) -> DataFrame:
+    """Publish the trusted appointments if nothing stands in the way; returns the exceptions.
+
+    Each release is a folder of its own under ``published_dir``, and the newest one
+    (:func:`cerrado.sources.sinks.current_release`) is the published table. With exceptions, or if a
+    run breaks off, it stays as it was.
+    """
     exceptions = recode_exceptions(appointments)
     if exceptions.isEmpty():
-        write_indexed_csv(medical.clean(appointments), output_dir)
+        write_indexed_csv(medical.clean(appointments), next_release(appointments.sparkSession, published_dir))
     return exceptions
 
 

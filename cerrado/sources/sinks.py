@@ -10,6 +10,7 @@ succeeded, so a failed job never leaves a partial output behind.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,7 +92,8 @@ def write_indexed_csv(df: DataFrame, path: str, order_by=None, single_file: bool
     The header starts with an empty name, as ``,A,B``.
     """
     indexed = with_row_index(df, order_by or df.columns, name="__row_index__")
-    ordered = indexed.orderBy("__row_index__").select(
+    # The index leaves the rows in its order, so they are written as they lie.
+    ordered = indexed.select(
         F.col("__row_index__").alias(""), *[F.col(f"`{c}`") for c in df.columns]
     )
     return commit_dataframe(ordered, path, lambda p: _csv_writer(ordered, single_file).csv(p))
@@ -107,3 +109,21 @@ def write_parquet(df: DataFrame, path: str, partition_by=()) -> str:
         w.parquet(p)
 
     return commit_dataframe(df, path, write)
+
+
+def _releases(spark: SparkSession, root: str) -> list[str]:
+    fs, folder, _ = hadoop_fs(spark, root)
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sorted(n for n in names if re.fullmatch(r"release-\d{8}", n))
+
+
+def next_release(spark: SparkSession, root: str) -> str:
+    """Path for the next release of the table published under ``root``; once written, it is the current one."""
+    done = _releases(spark, root)
+    return f"{root.rstrip('/')}/release-{int(done[-1][8:]) + 1 if done else 1:08d}"
+
+
+def current_release(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest finished release under ``root``, or None. Earlier ones stay readable for jobs that began with them."""
+    done = _releases(spark, root)
+    return f"{root.rstrip('/')}/{done[-1]}" if done else None

@@ -4,6 +4,8 @@ import datetime as dt
 from pathlib import Path
 
 from cerrado.plans import medical, recode_gate, visits_weather, weather
+from cerrado.sources.csv import read_csv
+from cerrado.sources.sinks import current_release
 from cerrado.sources.tables import read_table
 
 
@@ -31,13 +33,19 @@ def test_release_only_without_exceptions(spark, sf0001, scratch):
     appointments = medical.appointments(spark, sf0001)
     clean = appointments.where("No_show in ('Yes', 'No') and Gender in ('F', 'M')").limit(5)
     assert recode_gate.release_appointments(clean, f"{scratch}/good").isEmpty()
-    assert Path(scratch, "good", "_SUCCESS").exists()
+    assert Path(scratch, "good", "release-00000001", "_SUCCESS").exists()
 
     rows = [(7, "yes", "F"), (3, "yes", " "), (4, "Yes", "?"), (5, None, None), (6, "", "m")]
     odd = spark.createDataFrame(rows, "AppointmentID long, No_show string, Gender string")
     found = recode_gate.release_appointments(odd, f"{scratch}/bad")
     assert sorted(map(tuple, found.collect())) == [("Gender", "?", 1, 4), ("No_show", "yes", 2, 3)]
-    assert not Path(scratch, "bad").exists()
+    assert not Path(scratch, "bad").exists() and current_release(spark, f"{scratch}/bad") is None
+
+    # A second release takes the place of the first; a refused third one changes nothing.
+    assert recode_gate.release_appointments(clean.limit(2), f"{scratch}/good").isEmpty()
+    recode_gate.release_appointments(odd, f"{scratch}/good")
+    published = current_release(spark, f"{scratch}/good")
+    assert published.endswith("release-00000002") and read_csv(spark, published).count() == 2
 
 
 def test_salon_counts_add_up(spark, odd_dir):
