@@ -253,11 +253,12 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
     firsts = segments.select("*", F.coalesce(before != F.col("segment"), F.lit(True)).alias("first"))
     firsts = firsts.select("*", F.sum(F.col("first").cast("int")).over(same_anchor).alias("crowd")).where("first")
     marked = F.when(F.col("crowd") > CROWDED, F.col("run").bitwiseOR(F.lit(CROWD_BIT))).otherwise(F.col("run"))
-    # Lists of plain numbers take less than half the room of a list of structs.
-    per_doc = firsts.groupBy(*_KEY).agg(
-        F.collect_list(F.when(F.col("crowd") == 1, F.col("run"))).alias("alone"),
-        F.collect_list(F.when(F.col("crowd") > 1, marked)).alias("shared"),
-        F.collect_list(F.when(F.col("crowd") > 1, F.col("anchor"))).alias("anchors"),
+    # Dealt out as plain rows: lists made before the shuffle would hold one run each and take more room.
+    runs = firsts.select(*_KEY, marked.alias("run"), F.when(F.col("crowd") > 1, F.col("anchor")).alias("anchor")).repartition(*_KEY)
+    per_doc = runs.groupBy(*_KEY).agg(
+        F.collect_list(F.when(F.col("anchor").isNull(), F.col("run"))).alias("alone"),
+        F.collect_list(F.when(F.col("anchor").isNotNull(), F.col("run"))).alias("shared"),
+        F.collect_list("anchor").alias("anchors"),
     )
     texts = keyed.join(per_doc, _KEY, "left")
     # Both uses of texts read all of its columns, so that Spark shuffles the texts once.
