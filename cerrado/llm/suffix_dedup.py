@@ -70,7 +70,8 @@ def _runs(sums: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarra
     new[1:] &= (lowest[1:] != lowest[:-1]) | ~valid[:-1]
     end = np.r_[valid[:-1] & ((lowest[1:] != lowest[:-1]) | ~valid[1:]), valid[-1:]]
     start, anchor = np.flatnonzero(new), (lowest[new] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    return start, np.flatnonzero(end) + 1 - start, W.range_hashes(sums, anchor, anchor + ANCHOR)
+    # Anchors only bring segments together, so a rare clash costs time and nothing else: 48 bits do.
+    return start, np.flatnonzero(end) + 1 - start, W.range_hashes(sums, anchor, anchor + ANCHOR) >> np.uint64(16)
 
 
 def _segments(length: int):
@@ -151,7 +152,7 @@ def _first_runs(table: pa.Table, length: int) -> pa.RecordBatch:
     group = np.empty(len(codes), np.int64)
     group[order] = np.cumsum(~shared)
     place = begin[owner] + window - at[owner]
-    ranked = np.lexsort((place, doc[owner], group[window]))
+    ranked = np.lexsort((text[owner], place, doc[owner], group[window]))
     first = np.zeros(len(window), bool)
     first[ranked[np.r_[True, np.diff(group[window][ranked]) != 0]]] = True
 
@@ -236,29 +237,29 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
     ``removed`` or ``kept`` are replaced. Offsets count UTF-8 bytes of the original text. With
     ``whole_characters`` a span never splits a character. Null and short texts keep all they
     have (``kept`` is empty for null). Rows of one ``doc_id`` with the same text count as one
-    document; documents without an id come last. ``length`` lies over 32 and under 65,536.
+    document; documents without an id come after all ids below 2**62. ``length`` lies over 32 and under 65,536.
     """
     if not ANCHOR < length <= SIZE:
         raise ValueError(f"length must be over {ANCHOR} and at most {SIZE}")
     docs = docs.drop("removed", "kept")
-    keyed = docs.select(
-        F.coalesce("doc_id", F.lit(2**63 - 1)).alias("__doc"), F.xxhash64("text").alias("__text"), "*"
-    )
+    # Rows are told apart by their id and 40 bits of their text; without an id, the text gives all 102 bits.
+    text_hash = F.xxhash64("text")
+    no_id = F.shiftrightunsigned(F.xxhash64(F.lit(1), "text"), 2) + F.lit(2**62)
+    keyed = docs.select(F.coalesce("doc_id", no_id).alias("__doc"), F.shiftrightunsigned(text_hash, 24).alias("__text"), "*")
     segments = keyed.select(*_KEY, "text").mapInArrow(
         _segments(length), "anchor long, segment long, __doc long, run long, __text long"
     )
     # The first of equal segments stays; crowd is the number of different segments of an anchor.
     same_anchor = Window.partitionBy("anchor")
-    before = F.lag("segment").over(same_anchor.orderBy("segment", "__doc", "run"))
+    before = F.lag("segment").over(same_anchor.orderBy("segment", "__doc", "run", "__text"))
     firsts = segments.select("*", F.coalesce(before != F.col("segment"), F.lit(True)).alias("first"))
     firsts = firsts.select("*", F.sum(F.col("first").cast("int")).over(same_anchor).alias("crowd")).where("first")
     marked = F.when(F.col("crowd") > CROWDED, F.col("run").bitwiseOR(F.lit(CROWD_BIT))).otherwise(F.col("run"))
-    # Dealt out as plain rows: lists made before the shuffle would hold one run each and take more room.
-    runs = firsts.select(*_KEY, marked.alias("run"), F.when(F.col("crowd") > 1, F.col("anchor")).alias("anchor")).repartition(*_KEY)
-    per_doc = runs.groupBy(*_KEY).agg(
-        F.collect_list(F.when(F.col("anchor").isNull(), F.col("run"))).alias("alone"),
-        F.collect_list(F.when(F.col("anchor").isNotNull(), F.col("run"))).alias("shared"),
-        F.collect_list("anchor").alias("anchors"),
+    # Lists of plain numbers take less than half the room of a list of structs.
+    per_doc = firsts.groupBy(*_KEY).agg(
+        F.collect_list(F.when(F.col("crowd") == 1, F.col("run"))).alias("alone"),
+        F.collect_list(F.when(F.col("crowd") > 1, marked)).alias("shared"),
+        F.collect_list(F.when(F.col("crowd") > 1, F.col("anchor"))).alias("anchors"),
     )
     texts = keyed.join(per_doc, _KEY, "left")
     # Both uses of texts read all of its columns, so that Spark shuffles the texts once.
