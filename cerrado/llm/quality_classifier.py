@@ -124,7 +124,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_positive: int = 8_000, max_unlab
 
     # The sample has at most max_positive + max_unlabelled ids, so it can be broadcast.
     rows = docs.select("doc_id", "text").join(F.broadcast(sampled), "doc_id", "left_semi")
-    found = {r.doc_id: np.frombuffer(r.x, np.float32) for r in rows.mapInArrow(features, "doc_id long, x binary").dropDuplicates(["doc_id"]).collect()}
+    # Of different texts under one id always the same one counts.
+    one = rows.mapInArrow(features, "doc_id long, x binary").groupBy("doc_id").agg(F.min("x").alias("x"))
+    found = {r.doc_id: np.frombuffer(r.x, np.float32) for r in one.collect()}
     p, u = ([found[i] for i in ids if i in found] for ids in (good, any_kind))
     if not p or not u:
         n = text_features(next(W.pieces(pa.array([""])))).shape[1]

@@ -36,8 +36,8 @@ SIZE_BITS = 16
 SIZE = (1 << SIZE_BITS) - 1
 #: Different segments of one anchor beyond which its windows are dealt out by their own hash.
 CROWDED = 512
-#: Set in a run whose anchor is crowded; a start takes fewer bits.
-CROWD_BIT = 1 << 62
+#: Set in a run whose anchor has other segments, and where it has very many of them; a start takes fewer bits.
+SHARED_BIT, CROWD_BIT = 1 << 61, 1 << 62
 #: Bytes of segments that are indexed together.
 SHARD_BYTES = 1 << 20
 
@@ -106,14 +106,15 @@ def _bytes_of_runs(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: dict[tuple, tuple] = {}
-            rows = zip(*(batch.column(c).to_pylist() for c in ("__doc", "__text", "shared", "anchors")), strict=True)
-            for i, (doc, text, shared, anchors) in enumerate(rows):
-                if not shared:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("__doc", "__text", "runs", "anchors")), strict=True)
+            for i, (doc, text, runs, anchors) in enumerate(rows):
+                if not anchors:
                     continue
                 data = memoryview(batch.column("text")[i].as_buffer())
-                for run, anchor in zip(shared, anchors, strict=True):
-                    start, n = (run & ~CROWD_BIT) >> SIZE_BITS, run & SIZE
-                    if not run & CROWD_BIT:
+                for marked, anchor in zip((x for x in runs if x & SHARED_BIT), anchors, strict=True):
+                    run = marked & (SHARED_BIT - 1)
+                    start, n = run >> SIZE_BITS, run & SIZE
+                    if not marked & CROWD_BIT:
                         out[anchor, doc, text, run] = (bytes(data[start : start + n + length - 1]),)
                         continue
                     for s in range(start, start + n):
@@ -204,10 +205,10 @@ def _cut_texts(length: int, whole_characters: bool, schema: T.StructType):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans, kept = [], []
-            for text, alone, shared in zip(*(batch.column(c) for c in ("text", "alone", "first_shared")), strict=True):
+            for text, own, shared in zip(*(batch.column(c) for c in ("text", "runs", "first_shared")), strict=True):
                 data = text.as_buffer() if text.is_valid else b""
-                runs = [x.values.to_numpy(zero_copy_only=False) for x in (alone, shared) if x.is_valid]
-                found = cover(len(data), np.concatenate([np.zeros(0, np.int64), *runs])).tolist()
+                runs = np.concatenate([np.zeros(0, np.int64), *[x.values.to_numpy(zero_copy_only=False) for x in (own, shared) if x.is_valid]])
+                found = cover(len(data), runs[runs < SHARED_BIT]).tolist()
                 view = memoryview(data)
                 if whole_characters:
                     found = [s for s in (_whole(view, *s) for s in found) if s[0] < s[1]]
@@ -254,11 +255,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
     before = F.lag("segment").over(same_anchor.orderBy("segment", "__doc", "run", "__text"))
     firsts = segments.select("*", F.coalesce(before != F.col("segment"), F.lit(True)).alias("first"))
     firsts = firsts.select("*", F.sum(F.col("first").cast("int")).over(same_anchor).alias("crowd")).where("first")
-    marked = F.when(F.col("crowd") > CROWDED, F.col("run").bitwiseOR(F.lit(CROWD_BIT))).otherwise(F.col("run"))
+    mark = F.when(F.col("crowd") > CROWDED, SHARED_BIT | CROWD_BIT).when(F.col("crowd") > 1, SHARED_BIT).otherwise(0)
     # Lists of plain numbers take less than half the room of a list of structs.
     per_doc = firsts.groupBy(*_KEY).agg(
-        F.collect_list(F.when(F.col("crowd") == 1, F.col("run"))).alias("alone"),
-        F.collect_list(F.when(F.col("crowd") > 1, marked)).alias("shared"),
+        F.collect_list(F.col("run").bitwiseOR(mark)).alias("runs"),
         F.collect_list(F.when(F.col("crowd") > 1, F.col("anchor"))).alias("anchors"),
     )
     texts = keyed.join(per_doc, _KEY, "left")
