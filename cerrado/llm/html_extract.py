@@ -3,9 +3,10 @@
 Tokens are the containers of a page and the texts between its tags, each told apart by its
 place, like ``html/body/article``. Tokens of a host that occur equally often on each of its pages
 have equal occurrence vectors and form one class. A class of several tokens that is found on most
-pages belongs to the host's template; what lies in the slots between is the page's own text.
-Occurrence vectors are compared by a sum over pages that is built up in parts, so a host with
-very many pages needs no more memory than a small one.
+pages belongs to the host's template; what lies in the slots between is the page's own text. Where
+the template has an article, the article is the slot and is taken whole.
+Occurrence vectors are compared by a sum over pages that is built up in parts, and only tokens on
+most pages of a host are gathered, so a host with very many pages needs no more memory than a small one.
 """
 
 from __future__ import annotations
@@ -45,12 +46,14 @@ _FURNITURE_NAME = re.compile(
 _ARTICLE = ("article", "main")
 #: Elements that hold a page's text whatever their class, id or role says.
 _NEVER_FURNITURE = frozenset(("html", "body", *_ARTICLE))
+#: Furniture, except within an article, where it holds the headline.
+_HEADER = "header"
 #: A container named like furniture has this and the name after its element in a path.
 _MARK = "!"
 #: Pages that must share a text before it can be template, however small the host.
 MIN_PAGES = 3
-#: A container with more than this share of a host's text is a wrapper, whatever its name.
-WRAPPER_SHARE = 0.9
+#: On a page without an article, a container with more than this share of the text is a wrapper, whatever its name.
+WRAPPER_SHARE = 0.5
 
 
 def blocks(page: str | None) -> Iterator[tuple[str, str]]:
@@ -78,7 +81,8 @@ def blocks(page: str | None) -> Iterator[tuple[str, str]]:
             inner = f"{path}/{name}" if path else name
             if tag[4] and name not in _NEVER_FURNITURE and (called := _FURNITURE_NAME.search(tag[4])):
                 inner += _MARK + called[1].lower()
-            open_.append((name, inner, furniture or name in _FURNITURE))
+            aside = name in _FURNITURE or (name == _HEADER and not any(o[0] in _ARTICLE for o in open_))
+            open_.append((name, inner, furniture or aside))
             if not open_[-1][2]:
                 yield inner, ""
         elif any(name == o[0] for o in open_):
@@ -99,98 +103,103 @@ def _within(path: str, container: str) -> bool:
     return path == container or path.startswith(f"{container}/")
 
 
-def page_text(page: str | None, slot: str | None, furniture: Collection[str] = (), template: Collection[int] = ()) -> str:
-    """The page's own blocks within the container ``slot``; without that container, within its own article or body.
+def _is_article(path: str) -> bool:
+    return path.rpartition("/")[2] in _ARTICLE
 
-    Left out are containers in ``furniture`` and texts in ``template``. A page with no other text,
-    such as one of many copies, keeps its template texts.
+
+def named_furniture(found: list[tuple[str, str]]) -> list[str]:
+    """Containers of one page that are named like furniture and are no wrappers of its text.
+
+    A wrapper holds all articles of the page or, on a page without any, most of its text.
     """
-    found = list(blocks(page))
     paths = {path for path, _ in found}
+    articles = [p for p in paths if _is_article(p)]
+    whole = sum(len(text) for _, text in found)
+
+    def wraps(container: str) -> bool:
+        if articles:
+            return all(_within(a, container) for a in articles)
+        return sum(len(text) for path, text in found if _within(path, container)) > WRAPPER_SHARE * whole
+
+    return [p for p in paths if _MARK in p.rpartition("/")[2] and not wraps(p)]
+
+
+def page_text(page: str | None, slot: str | None, template: Collection[int] = ()) -> str:
+    """The page's own text: its blocks within the article, without containers named like furniture.
+
+    The article is the container ``slot`` or, on a page without that container, the page's own
+    outermost article. Of a page without an article all blocks count but those in ``template``;
+    if nothing else is left, as on one of many copies, these stay too.
+    """
+    found = list(blocks(page))
+    furniture = named_furniture(found)
+    paths = {p for p in {p for p, _ in found} if not any(_within(p, f) for f in furniture)}
     if slot not in paths:
-        own = [p for p in paths if p.rpartition("/")[2] in _ARTICLE]
-        slot = min(own, key=lambda p: (p.count("/"), p), default="")
-    inside = {p for p in paths if (not slot or _within(p, slot)) and not any(_within(p, f) for f in furniture)}
-    texts = [(path, text) for path, text in found if text and path in inside]
+        slot = min((p for p in paths if _is_article(p)), key=lambda p: (p.count("/"), p), default=None)
+    if slot is not None:
+        return " ".join(text for path, text in found if text and path in paths and _within(path, slot))
+    texts = [(path, text) for path, text in found if text and path in paths]
     return " ".join([t for p, t in texts if text_token(p, t) not in template] or [t for _, t in texts])
 
 
-def host_template(tokens: list[dict]) -> tuple[str | None, list[str], list[int]]:
-    """Slot of the article, containers of furniture and template texts of one host.
+def host_template(tokens: list[dict]) -> tuple[str | None, list[int]]:
+    """Slot of the article and template texts of one host.
 
-    ``tokens`` has the sums of the host's containers (``text`` is 0; the empty path is the page
-    itself) and of the texts that most of its pages share.
+    ``tokens`` has the sums of the containers (``text`` is 0) and texts that most of its pages share.
     """
-    containers = {t["path"]: t for t in tokens if not t["text"]}
-    whole = containers[""]
-    articles = [t for p, t in containers.items() if p.rpartition("/")[2] in _ARTICLE]
-    furniture = [
-        p
-        for p, t in containers.items()
-        if _MARK in p.rpartition("/")[2]
-        and t["pages"] >= min(MIN_PAGES, whole["pages"] / 2)
-        and t["chars"] <= WRAPPER_SHARE * whole["chars"]
-        and not any(_within(a["path"], p) for a in articles)
-    ]
-    slots = [t for t in articles if t["times"] == t["pages"]]
-    slot = max(slots, key=lambda t: (t["pages"], t["chars"], -t["path"].count("/"), t["path"]), default={"path": None})["path"]
+    slots = [t for t in tokens if not t["text"] and _is_article(t["path"]) and t["times"] == t["pages"]]
+    slot = max(slots, key=lambda t: (t["pages"], -t["path"].count("/"), t["path"]), default={"path": None})["path"]
     members = Counter((t["vector"], t["times"]) for t in tokens)
-    return slot, furniture, [t["text"] for t in tokens if t["text"] and members[t["vector"], t["times"]] > 1]
+    return slot, [t["text"] for t in tokens if t["text"] and members[t["vector"], t["times"]] > 1]
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``host`` with the ``slot``, ``furniture`` and ``template`` that its pages share."""
+    """``host`` with the ``slot`` and ``template`` that its pages share."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: dict[tuple[str, str, int], list[int]] = {}
             for host, page in zip(batch.column("__host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-                times, size = Counter({("", 0): 1}), Counter()
+                times = Counter({("", 0): 1})
                 for path, text in blocks(page):
                     times[path, text_token(path, text) if text else 0] += 1
-                    # A container's text counts for all containers around it.
-                    while text and path:
-                        size[path] += len(text)
-                        path = path.rpartition("/")[0]
-                    size[""] += len(text)
                 seal = xxhash.xxh3_64_intdigest((page or "").encode("utf-8", "surrogatepass")) >> 24
                 for (path, token), n in times.items():
-                    row = rows.setdefault((host, path, token), [0, 0, 0, 0])
-                    for i, value in enumerate((1, n, n * seal, 0 if token else size[path])):
+                    row = rows.setdefault((host, path, token), [0, 0, 0])
+                    for i, value in enumerate((1, n, n * seal)):
                         row[i] += value
             if rows:
                 columns = [*zip(*rows), *zip(*rows.values())]
-                types = [pa.string(), pa.string(), *[pa.int64()] * 5]
+                types = [pa.string(), pa.string(), *[pa.int64()] * 4]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["host", "path", "text", *sums])
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [host_template(tokens) for tokens in batch.column("tokens").to_pylist()]
-            slot, furniture, template = zip(*found) if found else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("host"), pa.array(slot, pa.string()), pa.array(furniture, pa.list_(pa.string())), pa.array(template, pa.list_(pa.int64()))],
-                ["host", "slot", "furniture", "template"],
-            )
-
-    sums = ("pages", "times", "vector", "chars")
-    found = pages.select("__host", "html").mapInArrow(count, "host string, path string, text long, pages long, times long, vector long, chars long")
+            slot, template = zip(*found) if found else ((), ())
+            columns = [batch.column("host"), pa.array(slot, pa.string()), pa.array(template, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "slot", "template"])
+
+    sums = ("pages", "times", "vector")
+    found = pages.select("__host", "html").mapInArrow(count, "host string, path string, text long, pages long, times long, vector long")
     # Equal vectors have equal sums over pages.
     added = found.groupBy("host", "path", "text").agg(*(F.sum(F.col(c).cast("decimal(38,0)") if c == "vector" else c).alias(c) for c in sums))
     tokens = written(added.where(f"text = 0 or pages >= {MIN_PAGES}"))
     sizes = tokens.where("path = '' and text = 0").select("host", F.col("pages").alias("all_pages"))
-    shared = tokens.join(sizes, "host").where("text = 0 or 2 * pages > all_pages")
+    shared = tokens.join(sizes, "host").where("2 * pages > all_pages")
     # As text, a sum over very many pages passes to Python unchanged and fast.
-    row = F.struct("path", "text", "pages", "times", F.col("vector").cast("string").alias("vector"), "chars")
+    row = F.struct("path", "text", "pages", "times", F.col("vector").cast("string").alias("vector"))
     by_host = shared.groupBy("host").agg(F.collect_list(row).alias("tokens"))
-    return by_host.mapInArrow(decide, "host string, slot string, furniture array<string>, template array<long>")
+    return by_host.mapInArrow(decide, "host string, slot string, template array<long>")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """Add ``main_text`` to every row of ``pages`` (``url``, ``html``); other columns pass through.
 
-    Left out are menus, footers, sidebars, forms, scripts and styles; containers named like
-    notices, adverts or comments, if the host's pages share them; texts that most pages of the
-    host repeat; and all outside the article's slot, if the host has one. A text between two tags
+    Left out are menus, footers, sidebars, forms, scripts and styles; headers outside the article;
+    containers named like notices, adverts or comments, unless they wrap the page's text; and all
+    outside the article. Pages without an article lose the texts that most pages of the host
+    repeat, if at least ``MIN_PAGES`` do. A text between two tags
     is kept or left out as a whole. Character references are decoded, white space within a block
     becomes one space, and blocks are joined by a space. A null page, or one without text, has an
     empty text; pages without a host count as one host.
@@ -206,12 +215,12 @@ def main_text(pages: DataFrame) -> DataFrame:
             texts = []
             for i, (page, host) in enumerate(zip(batch.column("html"), batch.column("__host").to_pylist(), strict=True)):
                 if host not in shared:
-                    slot, furniture, template = (batch.column(c)[i].as_py() for c in ("__slot", "__furniture", "__template"))
-                    shared[host] = slot, furniture or (), frozenset(template or ())
+                    slot, template = (batch.column(c)[i].as_py() for c in ("__slot", "__template"))
+                    shared[host] = slot, frozenset(template or ())
                 texts.append(page_text(page.as_py(), *shared[host]))
             columns = {c: batch.column(c) for c in schema.names[:-1]}
             yield pa.RecordBatch.from_pydict({**columns, "main_text": pa.array(texts, pa.string())})
 
-    added = ["__host", "__slot", "__furniture", "__template"]
+    added = ["__host", "__slot", "__template"]
     joined = placed.join(templates.toDF(*added), "__host", "left")
     return joined.select(*(F.col(f"`{c}`") for c in pages.columns), *added).mapInArrow(extract, schema)

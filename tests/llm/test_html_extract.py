@@ -1,5 +1,7 @@
 """Main text of small made-up pages."""
 
+import random
+
 from cerrado.llm.html_extract import main_text
 
 
@@ -49,4 +51,48 @@ def test_names_of_wrappers_do_not_drop_the_article(spark):
     rows = [(i, "http://a.b/", wrapped(i)) for i in range(4)] + [(10 + i, "http://c.d/", plain(i)) for i in range(8)]
     out = {r.page_id: r.main_text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     texts = {10 + i: f"A longer text of page {i}" for i in range(8)}
-    assert out == {**{i: f"Text {i}" for i in range(4)}, **texts, 12: texts[12] + " Mind the gap"}
+    assert out == {**{i: f"Text {i}" for i in range(4)}, **texts}
+
+
+def test_headers_go_outside_the_article_only(spark):
+    bare = "<body><header><p>Site {0}</p></header><div><p>Words of page {0}</p></div></body>"
+    named = "<body><header>Site {0}</header><article><header><h1>Title {0}</h1></header><p>Words</p></article></body>"
+    rows = [(i, "http://a.b/", bare.format(i)) for i in range(4)] + [(10 + i, "http://c.d/", named.format(i)) for i in range(4)]
+    out = {r.page_id: r.main_text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert out == {**{i: f"Words of page {i}" for i in range(4)}, **{10 + i: f"Title {i} Words" for i in range(4)}}
+
+
+def test_comments_go_on_hosts_of_any_size(spark):
+    def commented(i):
+        # Made-up comments, longer than the article and marked up as articles themselves.
+        return f"<body><article><p>Text {i}</p></article><div class='comments'><article>{'I agree. ' * 20}</article></div></body>"
+
+    def plain(i):
+        return f"<body><div><p>A longer text of page {i}</p><div class='comment'>I agree</div></div></body>"
+
+    rows = [(100 * n + i, f"http://h{n}.org/", commented(i)) for n in (1, 2, 8) for i in range(n)]
+    rows += [(1000 + 100 * n + i, f"http://p{n}.org/", plain(i) if i == 0 else plain(i).replace("I agree", "")) for n in (1, 2, 8) for i in range(n)]
+    out = {r.page_id: r.main_text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert out == {r[0]: f"Text {r[0] % 100}" if r[0] < 1000 else f"A longer text of page {r[0] % 100}" for r in rows}
+
+
+def test_paragraph_that_all_articles_share_stays(spark):
+    rows = [(i, "http://a.b/", f"<body><p>Top</p><article><p>Text {i}</p><p>Our motto</p></article></body>") for i in range(6)]
+    out = {r.page_id: r.main_text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert out == {i: f"Text {i} Our motto" for i in range(6)}
+
+
+def test_template_texts_against_whole_vectors(spark):
+    """Texts go if most pages share them and another text or container is on the same pages as often."""
+    rng = random.Random(4)
+    lines = [f"line {n}" for n in range(12)]
+    often = [rng.choice([0.4, 0.7, 1.0]) for _ in lines]
+    pages = [[line for line, share in zip(lines, often, strict=True) if rng.random() < share] + [f"own {i}"] for i in range(15)]
+    vector = {line: tuple(line in page for page in pages) for line in lines}
+    everywhere = (True,) * len(pages)
+    shared = [v for v in vector.values() if 2 * sum(v) > len(pages)] + [everywhere]
+    template = {line for line, v in vector.items() if 2 * sum(v) > len(pages) and shared.count(v) > 1}
+    assert 0 < len(template) < len(lines)
+    rows = [(i, "http://a.b/", "<body>" + "".join(f"<p>{line}</p>" for line in page) + "</body>") for i, page in enumerate(pages)]
+    out = {r.page_id: r.main_text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert out == {i: " ".join(line for line in page if line not in template) for i, page in enumerate(pages)}
