@@ -32,6 +32,16 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
 
+def escape_role(role: str) -> str:
+    """Escape a role; a line break would end its line and becomes ``\\n``."""
+    return escape(role).replace("\n", "\\n")
+
+
+def unescape_role(role: str) -> str:
+    """Undo :func:`escape_role`. No control string has ``n`` as its second character."""
+    return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], role)
+
+
 def fold(events: Iterable[tuple]) -> list[tuple[str, str]]:
     """Final (role, text) of each message from (message, kind, role, text) events, in the order they were started.
 
@@ -56,8 +66,7 @@ def render(messages: Iterable[tuple[str, str]], learnt: str = "assistant") -> tu
     """The formatted conversation, and the spans of code points that a model learns from."""
     parts, at, mask = [], 0, []
     for role, text in messages:
-        # A line break would end the role's line.
-        head, body = f"{START}{escape(role).replace(chr(10), '\\n')}\n", escape(text)
+        head, body = f"{START}{escape_role(role)}\n", escape(text)
         if role == learnt:
             mask.append({"start": at + len(head), "end": at + len(head) + len(body)})
         parts.append(f"{head}{body}{END}\n")
@@ -68,7 +77,7 @@ def render(messages: Iterable[tuple[str, str]], learnt: str = "assistant") -> tu
 def read_back(formatted: str) -> list[tuple[str, str]]:
     """The (role, text) turns of a formatted conversation."""
     turns = (turn.removeprefix(START).split("\n", 1) for turn in formatted.split(f"{END}\n")[:-1])
-    return [(unescape(role), unescape(text)) for role, text in turns]
+    return [(unescape_role(role), unescape(text)) for role, text in turns]
 
 
 def format_conversations(events: DataFrame) -> DataFrame:

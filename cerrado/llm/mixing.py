@@ -95,16 +95,19 @@ def with_taken(sized: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
 def mixed_documents(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats: int = 3, seed: int = 0) -> DataFrame:
     """The mixed corpus: each taken document once per epoch, with ``epoch`` from 0.
 
-    ``docs`` has ``doc_id``, ``source`` and ``text``; other columns pass through. Where a budget
+    ``docs`` has ``doc_id``, ``source`` and ``text``; other columns pass through, but an earlier
+    ``epoch`` is replaced. Where a budget
     ends within a document, its last copy has only the words that fit, joined by spaces. Documents without words
     and those past the budget are not in the mix. Documents without an id are told apart by text.
     """
     row_id = F.coalesce("doc_id", F.xxhash64("text"))
     sized = written(docs.select(row_id.alias("doc_id"), "source", word_count("text").alias("size")))
-    keyed = docs.withColumns({"__doc_id": F.col("doc_id"), "doc_id": row_id, "size": word_count("text")})
-    taken = with_taken(keyed, mixture_plan(sized, weights, max_repeats, seed), seed).withColumn("doc_id", F.col("__doc_id"))
-    copies = taken.where("taken > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    keyed = docs.select(row_id.alias("doc_id"), "source", word_count("text").alias("size"), row)
+    taken = with_taken(keyed, mixture_plan(sized, weights, max_repeats, seed), seed).where("taken > 0")
+    copies = taken.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)))
     words = F.least("size", F.col("taken") - F.col("epoch") * F.col("size")).cast("int")
-    first_words = F.array_join(F.slice(F.filter(F.split("text", SPACE_PATTERN), lambda w: w != ""), F.lit(1), words), " ")
-    text = F.when(words == F.col("size"), F.col("text")).otherwise(first_words)
-    return copies.withColumn("text", text).drop("__doc_id", "size", "source_size", "target", "taken")
+    first_words = F.array_join(F.slice(F.filter(F.split("row.text", SPACE_PATTERN), lambda w: w != ""), F.lit(1), words), " ")
+    text = F.when(words == F.col("size"), F.col("row.text")).otherwise(first_words)
+    kept = [(text if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns if c != "epoch"]
+    return copies.select(*kept, "epoch")

@@ -18,6 +18,8 @@ from cerrado.llm.tables import small_table, written
 
 #: Levels from the widest group to the narrowest.
 LEVELS = ("suffix", "domain", "host")
+#: The last label of a host, or the last two where a country sorts its names by kind, as in ``co.uk``.
+_SUFFIX = r"(?:^|\.)((?:ac|co|com|edu|go|gob|gov|mil|ne|net|or|org)\.[a-z]{2}|[^.]*)$"
 
 
 def url_host(url: Column | str) -> Column:
@@ -36,6 +38,14 @@ def _after_scheme(url: Column | str) -> Column:
     return F.when(at > 0, F.substring(url, at + 3, F.length(url))).otherwise("")
 
 
+def suffix_and_domain(host: Column | str) -> tuple[Column, Column]:
+    """Suffix and registered domain of a host, without user and port; a suffix alone is its own domain."""
+    name = F.regexp_replace(host, r"^.*@|:[0-9]*$", "")
+    suffix = F.regexp_extract(name, _SUFFIX, 1)
+    above = F.substring_index(F.substring(name, F.lit(1), F.length(name) - F.length(suffix) - 1), ".", -1)
+    return suffix, F.when(above == "", suffix).otherwise(F.concat(above, F.lit("."), suffix))
+
+
 def first_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
     """The longest fitting rule and its verdict, or nulls.
 
@@ -58,9 +68,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     hosts = outcomes.where("host is not null and good is not null").groupBy("host").agg(
         F.count("*").alias("n"), F.sum(F.col("good").cast("int")).alias("good")
     )
-    named = written(
-        hosts.select(F.substring_index("host", ".", -1).alias("suffix"), F.substring_index("host", ".", -2).alias("domain"), "host", "n", "good")
-    )
+    suffix, domain = suffix_and_domain("host")
+    named = written(hosts.select(suffix.alias("suffix"), domain.alias("domain"), "host", "n", "good"))
     total, good = named.agg(F.sum("n"), F.sum("good")).first()
     mean = (good + 1) / (total + 2) if total else 0.5
     prior = named.select("suffix").distinct().withColumn("mean", F.lit(mean))
@@ -117,10 +126,11 @@ def judge_urls(
     outcomes are allowed. Earlier columns of these names are replaced; a null url has an empty
     host and path.
     """
-    pages = pages.drop("host", "path", "rule", "verdict", "share", "spread")
+    pages = pages.drop("host", "path", "rule", "verdict")
     placed = pages.withColumns({"host": url_host("url"), "path": url_path("url")})
     rule, says = first_rule(F.col("host"), F.col("path"), rules)
-    doubtful = F.coalesce(F.col("share") + z * F.col("spread") < min_share, F.lit(False))
-    judged = placed.join(small_table(host_reputation(outcomes), "hosts"), "host", "left")
+    hosts = host_reputation(outcomes).select("host", (F.col("share") + z * F.col("spread")).alias("__highest_share"))
+    doubtful = F.coalesce(F.col("__highest_share") < min_share, F.lit(False))
+    judged = placed.join(small_table(hosts, "hosts"), "host", "left")
     verdict = F.coalesce(says, F.when(doubtful, "block").otherwise("allow"))
     return judged.select(*(F.col(f"`{c}`") for c in pages.columns), "host", "path", rule.alias("rule"), verdict.alias("verdict"))

@@ -9,7 +9,7 @@ def test_any_text_survives_the_round_trip():
     rng = random.Random(7)
     bits = [*CONTROL, "\\", "\n", "<", "|", "[", "é", "ok ", "<<", "\\n", "assistant", "im_end|>"]
     for _ in range(3000):
-        turns = [(rng.choice(["user", "assistant", "system", "a\\b", ""]), "".join(rng.choice(bits) for _ in range(rng.randrange(12)))) for _ in range(rng.randrange(5))]
+        turns = [(rng.choice(["user", "assistant", "system", "a\\b", "a\nb", "\\n\n", "<s>\n", ""]), "".join(rng.choice(bits) for _ in range(rng.randrange(12)))) for _ in range(rng.randrange(5))]
         text, mask = render(turns)
         assert read_back(text) == turns
         assert [unescape(text[m["start"] : m["end"]]) for m in mask] == [t for r, t in turns if r == "assistant"]

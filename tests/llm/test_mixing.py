@@ -59,6 +59,12 @@ def test_documents_without_an_id_are_not_all_cut(spark):
     assert sum(r.text not in texts for r in out) <= 2 and all(r.doc_id is None for r in out)
 
 
+def test_other_columns_stay(spark):
+    docs = spark.createDataFrame([(1, "a b", "s", 7, 8, 9, 10)], "doc_id long, text string, source string, size int, taken int, source_size int, epoch int")
+    (row,) = mixed_documents(docs).collect()
+    assert row.asDict() == {"doc_id": 1, "text": "a b", "source": "s", "size": 7, "taken": 8, "source_size": 9, "epoch": 0}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixed_documents(docs).collect() == []

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cerrado.llm.url_filter import host_reputation, judge_urls, least_wrong_limit
+from cerrado.llm.url_filter import host_reputation, judge_urls, least_wrong_limit, suffix_and_domain
 
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
@@ -30,6 +30,23 @@ def test_rules(spark, url, host, path, rule):
     assert row.verdict == dict((r, v) for v, r in RULES).get(rule, "allow")
 
 
+def test_registered_domains(spark):
+    expected = {
+        "a.b.org": ("org", "b.org"), "x.shop.co.uk": ("co.uk", "shop.co.uk"), "shop.co.uk": ("co.uk", "shop.co.uk"), "co.uk": ("co.uk", "co.uk"),
+        "www.b.org:8080": ("org", "b.org"), "me@b.org": ("org", "b.org"), "t.co": ("co", "t.co"), "localhost": ("localhost", "localhost"), "": ("", ""),
+    }
+    hosts = spark.createDataFrame([(h,) for h in expected], "host string")
+    assert {r[0]: (r[1], r[2]) for r in hosts.select("host", *suffix_and_domain("host")).collect()} == expected
+
+
+def test_other_columns_stay(spark):
+    pages = spark.createDataFrame([("http://a.org/x", 1, 2, "old")], "url string, share int, spread int, verdict string")
+    outcomes = spark.createDataFrame([("a.org", True)], "host string, good boolean")
+    assert judge_urls(pages, outcomes).first().asDict() == {
+        "url": "http://a.org/x", "share": 1, "spread": 2, "host": "a.org", "path": "/x", "rule": None, "verdict": "allow"
+    }
+
+
 def test_few_outcomes_lean_on_the_domain(spark):
     rows = [(f"h{i}.bad.com", (i + j) % 10 == 0) for i in range(400) for j in range(5)] + [(f"h{i}.good.com", (i + j) % 10 > 0) for i in range(400) for j in range(5)]
     rows += [("new.bad.com", True), ("new.good.com", False), ("steady.bad.com", True)] + [("steady.bad.com", True)] * 30 + [(None, True), ("x", None)]
