@@ -30,11 +30,8 @@ FLAGS = ("Scholarship", "Hipertension", "Diabetes", "Alcoholism", "Handcap", "SM
 PRIOR_SMOOTHING = (0.2, 1.0)
 
 
-def features(raw: DataFrame, max_wait_days: int = 60) -> DataFrame:
-    """One row per appointment with the model's inputs and ``label`` (NULL when unlabelled).
-
-    Waiting days count up to ``max_wait_days`` in the linear input; the logarithmic one has no limit.
-    """
+def features(raw: DataFrame) -> DataFrame:
+    """One row per appointment with the model's inputs and ``label`` (NULL when unlabelled)."""
     rows = medical.dedup(raw)
     history = medical.prior_history(raw).select("AppointmentID", "prior_appointments", "prior_no_shows")
     rows = rows.join(history, "AppointmentID", "left")
@@ -46,7 +43,7 @@ def features(raw: DataFrame, max_wait_days: int = 60) -> DataFrame:
     return rows.select(
         "AppointmentID",
         F.when(F.col("No_show") == "Yes", 1.0).when(F.col("No_show") == "No", 0.0).alias("label"),
-        F.coalesce(F.least(F.greatest(wait, F.lit(0)), F.lit(max_wait_days)), F.lit(0)).cast("double").alias("wait_days"),
+        F.coalesce(F.greatest(wait, F.lit(0)), F.lit(0)).cast("double").alias("wait_days"),
         F.log1p(F.coalesce(F.greatest(wait, F.lit(0)), F.lit(0)).cast("double")).alias("wait_log"),
         F.when(wait.isNull(), 1.0).otherwise(0.0).alias("wait_missing"),
         F.when(age_ok, age).otherwise(F.lit(0)).cast("double").alias("age"),
