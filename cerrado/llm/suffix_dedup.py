@@ -10,7 +10,9 @@ with another as a whole, and equal strings are reduced to the first before they
 2. Of equal segments only the first counts from here on (reduced in each task, then per anchor).
 3. Where an anchor still has several different segments, these may share windows. Their bytes
    are gathered by anchor, and a Burrows-Wheeler transform of each shard finds the repeated
-   windows by interval expansion. Anchors with very many segments are split by whole windows.
+   windows by interval expansion; windows whose hash is unique in the shard need no search.
+   Common anchors have many segments that share nothing else, so these are halved and gathered
+   by twice as long a string. Only the few most common anchors are split into single windows.
 4. What remains per document is the list of windows that are first in the corpus. All other
    windows are removed.
 """
@@ -27,17 +29,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cerrado.llm import words as W
-from cerrado.llm.repeat_index import repeat_classes
+from cerrado.llm.repeat_index import MAX_POSITIONS, repeat_classes
 
 #: Bytes of an anchor string.
 ANCHOR = 32
 #: A run of windows is one number: its start, then its size in this many bits.
 SIZE_BITS = 16
 SIZE = (1 << SIZE_BITS) - 1
-#: Different segments of one anchor beyond which its windows are dealt out by their own hash.
+#: Different segments of one anchor beyond which they are halved, each half with a longer anchor.
 CROWDED = 512
-#: Set in a run whose anchor has other segments, and where it has very many of them; a start takes fewer bits.
-SHARED_BIT, CROWD_BIT = 1 << 61, 1 << 62
+#: Different segments of one anchor beyond which its windows are dealt out by their own hash.
+PACKED = 1 << 17
+#: Set in a run whose anchor has other segments, many of them, and very many; a start takes fewer bits.
+SHARED_BIT, CROWD_BIT, PACK_BIT = 1 << 60, 1 << 61, 1 << 62
 #: Bytes of segments that are indexed together.
 SHARD_BYTES = 1 << 20
 
@@ -47,10 +51,10 @@ _ADDED = (T.StructField("removed", T.ArrayType(_SPAN)), T.StructField("kept", T.
 
 
 def _runs(sums: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Segments of a piece: first window, number of windows, and anchor hash."""
+    """Segments of a piece: first window, number of windows, and place of the anchor."""
     n_windows = len(sums) - length
     if n_windows <= 0:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 3
     # The lower half of a hash gives way to its position: the minimum is the first smallest.
     place = np.arange(len(sums) - ANCHOR, dtype=np.uint64)
     grams = W.all_range_hashes(sums, ANCHOR) >> np.uint64(32) << np.uint64(32) | place
@@ -70,8 +74,7 @@ def _runs(sums: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarra
     new[1:] &= (lowest[1:] != lowest[:-1]) | ~valid[:-1]
     end = np.r_[valid[:-1] & ((lowest[1:] != lowest[:-1]) | ~valid[1:]), valid[-1:]]
     start, anchor = np.flatnonzero(new), (lowest[new] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    # Anchors only bring segments together, so a rare clash costs time and nothing else: 48 bits do.
-    return start, np.flatnonzero(end) + 1 - start, W.range_hashes(sums, anchor, anchor + ANCHOR) >> np.uint64(16)
+    return start, np.flatnonzero(end) + 1 - start, anchor
 
 
 def _segments(length: int):
@@ -84,7 +87,9 @@ def _segments(length: int):
             found = []
             for piece in W.pieces(batch.column("text")):
                 sums = W.prefix_hashes(piece.data)
-                start, n, anchor = _runs(sums, piece.offsets, length)
+                start, n, place = _runs(sums, piece.offsets, length)
+                # Anchors only bring segments together, so a rare clash costs time and nothing else: 48 bits do.
+                anchor = W.range_hashes(sums, place, place + ANCHOR) >> np.uint64(16)
                 row = np.searchsorted(piece.offsets, start, "right") - 1
                 segment = W.range_hashes(sums, start, start + n + length - 1)
                 run = (start - piece.offsets[row]) << SIZE_BITS | n
@@ -100,31 +105,54 @@ def _segments(length: int):
     return cut
 
 
+def _halves(segments: list[bytes], length: int) -> Iterator[tuple[int, int, int, int]]:
+    """Halves of segments: number of the segment, first window in it, number of windows, and key.
+
+    The windows of one half have a string of about ``(length + ANCHOR) / 2`` bytes in common, which
+    holds the anchor at one end. Equal windows lie in halves with equal keys.
+    """
+    half = (length - ANCHOR) // 2
+    for piece in W.pieces(pa.array(segments, pa.binary())):
+        sums = W.prefix_hashes(piece.data)
+        start, n, anchor = _runs(sums, piece.offsets, length)
+        number = piece.first + np.arange(len(start))
+        cut = np.clip(anchor - half + 1 - start, 0, n)
+        left, right = cut > 0, cut < n
+        keys = W.range_hashes(sums, anchor[left] - half, anchor[left] + ANCHOR)
+        yield from zip(number[left].tolist(), (0 * cut[left]).tolist(), cut[left].tolist(), keys.view(np.int64).tolist())
+        keys = W.range_hashes(sums, anchor[right], anchor[right] - half + 1 + length)
+        yield from zip(number[right].tolist(), cut[right].tolist(), (n - cut)[right].tolist(), keys.view(np.int64).tolist())
+
+
 def _bytes_of_runs(length: int):
     """Map documents with shared anchors to the bytes of those segments, keyed by shard."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: dict[tuple, tuple] = {}
-            rows = zip(*(batch.column(c).to_pylist() for c in ("__doc", "__text", "runs", "anchors")), strict=True)
-            for i, (doc, text, runs, anchors) in enumerate(rows):
+            rows, crowded, windows = [], [], {}
+            columns = (batch.column(c).to_pylist() for c in ("__doc", "__text", "runs", "anchors"))
+            for i, (doc, text, runs, anchors) in enumerate(zip(*columns, strict=True)):
                 if not anchors:
                     continue
                 data = memoryview(batch.column("text")[i].as_buffer())
                 for marked, anchor in zip((x for x in runs if x & SHARED_BIT), anchors, strict=True):
                     run = marked & (SHARED_BIT - 1)
                     start, n = run >> SIZE_BITS, run & SIZE
-                    if not marked & CROWD_BIT:
-                        out[anchor, doc, text, run] = (bytes(data[start : start + n + length - 1]),)
+                    if not marked & PACK_BIT:
+                        row = (anchor, bytes(data[start : start + n + length - 1]), doc, text, run)
+                        (crowded if marked & CROWD_BIT else rows).append(row)
                         continue
                     for s in range(start, start + n):
                         window = bytes(data[s : s + length])
                         # Within a batch, only the first of equal windows is passed on.
                         key, entry = xxhash.xxh64_intdigest(window) - 2**63, (doc, text, s << SIZE_BITS | 1)
-                        if key not in out or entry < out[key][1:]:
-                            out[key] = (window, *entry)
-            if out:
-                rows = [(k, *v) if isinstance(k, int) else (k[0], v[0], *k[1:]) for k, v in out.items()]
+                        if key not in windows or entry < windows[key][1:]:
+                            windows[key] = (window, *entry)
+            for i, first, n, key in _halves([row[1] for row in crowded], length):
+                _, data, doc, text, run = crowded[i]
+                rows.append((key, data[first : first + n + length - 1], doc, text, ((run >> SIZE_BITS) + first) << SIZE_BITS | n))
+            rows += [(key, *entry) for key, entry in windows.items()]
+            if rows:
                 yield pa.RecordBatch.from_pydict(
                     {name: pa.array(values, kind) for (name, kind), values in zip(_SHARD_TYPES.items(), zip(*rows), strict=True)}
                 )
@@ -135,33 +163,82 @@ def _bytes_of_runs(length: int):
 _SHARD_TYPES = {"anchor": pa.int64(), "bytes": pa.binary(), "__doc": pa.int64(), "__text": pa.int64(), "run": pa.int64()}
 
 
+def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, ``count`` of them, one range after the other."""
+    return np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+def _classes(data: np.ndarray, at: np.ndarray, count: np.ndarray, length: int) -> np.ndarray:
+    """Number of the class of equal windows for each window of some runs, which begin at ``at``."""
+    sizes = count + length - 1
+    # Runs are separated by code 1 and the whole ends with code 0; bytes begin at 2.
+    begin = np.cumsum(sizes + 1) - sizes - 1
+    codes = np.ones(int(sizes.sum()) + len(sizes) + 1, np.uint16)
+    codes[_ranges(begin, sizes)] = data[_ranges(at, sizes)].astype(np.uint16) + 2
+    codes[-1] = 0
+    order, shared = repeat_classes(codes, length)
+    group = np.empty(len(codes), np.int64)
+    group[order] = np.cumsum(~shared)
+    return group[_ranges(begin, count)]
+
+
+def _portions(again: np.ndarray, hashes: np.ndarray, rank: np.ndarray, n_codes: int, length: int) -> Iterator[np.ndarray]:
+    """The windows ``again`` in portions that can be indexed; usually one.
+
+    Otherwise windows are taken by hash, and a portion that begins amid equal ones also gets their first.
+    """
+    if n_codes <= MAX_POSITIONS:
+        yield again
+        return
+    again = again[np.lexsort((rank[again], hashes[again]))]
+    new = np.r_[True, np.diff(hashes[again]) != 0]
+    head = np.maximum.accumulate(np.where(new, np.arange(len(again)), 0))
+    most = max(MAX_POSITIONS // (length + 1) - 2, 1)
+    for i in range(0, len(again), most):
+        yield np.unique(np.r_[again[head[i]], again[i : i + most]])
+
+
 def _first_runs(table: pa.Table, length: int) -> pa.RecordBatch:
     """The runs of windows of a shard that have no equal window in an earlier place."""
     doc, text, run = (table.column(c).to_numpy() for c in ("__doc", "__text", "run"))
     begin, count = run >> SIZE_BITS, run & SIZE
     sizes = count + length - 1
     data = np.frombuffer(b"".join(table.column("bytes").to_pylist()), np.uint8)
-    # Segments are separated by code 1 and the whole ends with code 0; bytes begin at 2.
-    at = np.cumsum(sizes + 1) - sizes - 1
-    codes = np.ones(int(sizes.sum()) + len(sizes) + 1, np.uint16)
-    codes[np.arange(len(data)) + np.repeat(np.arange(len(sizes)), sizes)] = data.astype(np.uint16) + 2
-    codes[-1] = 0
-    order, shared = repeat_classes(codes, length)
-
-    window = np.repeat(at, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    at = np.cumsum(sizes) - sizes
     owner = np.repeat(np.arange(len(count)), count)
-    group = np.empty(len(codes), np.int64)
-    group[order] = np.cumsum(~shared)
+    window = _ranges(at, count)
     place = begin[owner] + window - at[owner]
-    ranked = np.lexsort((text[owner], place, doc[owner], group[window]))
-    first = np.zeros(len(window), bool)
-    first[ranked[np.r_[True, np.diff(group[window][ranked]) != 0]]] = True
+
+    # A window whose hash stands alone has no equal; the index finds the repeats among the others.
+    hashes = []
+    for piece in W.pieces(table.column("bytes")):
+        own = count[piece.first : piece.first + piece.size]
+        start = _ranges(piece.offsets[:-1], own)
+        hashes.append(W.range_hashes(W.prefix_hashes(piece.data), start, start + length))
+    hashes = np.concatenate(hashes)
+    order = np.argsort(hashes)
+    same = np.r_[False, hashes[order][1:] == hashes[order][:-1], False]
+    again = np.sort(order[same[1:] | same[:-1]])
+    rank = np.empty(len(window), np.int64)
+    rank[again[np.lexsort((text[owner[again]], place[again], doc[owner[again]]))]] = np.arange(len(again))
+
+    def runs_of(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        new = np.r_[True, (np.diff(chosen) != 1) | (np.diff(owner[chosen]) != 0)][: len(chosen)]
+        starts = np.flatnonzero(new)
+        return chosen[starts], np.diff(np.r_[starts, len(chosen)])
+
+    starts, n = runs_of(again)
+    later = np.zeros(len(window), bool)
+    for portion in _portions(again, hashes, rank, int(n.sum()) + len(n) * length + 1, length):
+        if len(portion):
+            starts, n = runs_of(portion)
+            group = _classes(data, window[starts], n, length)
+            ranked = np.lexsort((rank[portion], group))
+            later[portion[ranked[1:][np.diff(group[ranked]) == 0]]] = True
 
     # Neighbouring first windows of one segment become one run again.
-    joined = np.r_[False, first[1:] & first[:-1] & (owner[1:] == owner[:-1])]
-    starts = np.flatnonzero(first & ~joined)
-    ends = np.flatnonzero(first & ~np.r_[joined[1:], False]) + 1
-    columns = [doc[owner[starts]], text[owner[starts]], place[starts] << SIZE_BITS | (ends - starts)]
+    starts, n = runs_of(np.flatnonzero(~later))
+    columns = [doc[owner[starts]], text[owner[starts]], place[starts] << SIZE_BITS | n]
     return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), [*_KEY, "run"])
 
 
@@ -255,7 +332,12 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
     before = F.lag("segment").over(same_anchor.orderBy("segment", "__doc", "run", "__text"))
     firsts = segments.select("*", F.coalesce(before != F.col("segment"), F.lit(True)).alias("first"))
     firsts = firsts.select("*", F.sum(F.col("first").cast("int")).over(same_anchor).alias("crowd")).where("first")
-    mark = F.when(F.col("crowd") > CROWDED, SHARED_BIT | CROWD_BIT).when(F.col("crowd") > 1, SHARED_BIT).otherwise(0)
+    mark = (
+        F.when(F.col("crowd") > PACKED, SHARED_BIT | PACK_BIT)
+        .when(F.col("crowd") > CROWDED, SHARED_BIT | CROWD_BIT)
+        .when(F.col("crowd") > 1, SHARED_BIT)
+        .otherwise(0)
+    )
     # Lists of plain numbers take less than half the room of a list of structs.
     per_doc = firsts.groupBy(*_KEY).agg(
         F.collect_list(F.col("run").bitwiseOR(mark)).alias("runs"),

@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cerrado.llm import suffix_dedup
@@ -45,9 +46,10 @@ def test_intervals_against_comparison_of_prefixes():
         assert shared.tolist()[1:] == [a == b and len(a) == length for a, b in zip(prefixes, prefixes[1:])]
 
 
-@pytest.mark.parametrize("crowded, shard", [(512, 1 << 20), (3, 2000)])
-def test_documents(spark, monkeypatch, crowded, shard):
+@pytest.mark.parametrize("crowded, packed, shard", [(512, 1 << 17, 1 << 20), (3, 3, 2000), (1, 1 << 17, 2000), (2, 6, 1 << 20)])
+def test_documents(spark, monkeypatch, crowded, packed, shard):
     monkeypatch.setattr(suffix_dedup, "CROWDED", crowded)
+    monkeypatch.setattr(suffix_dedup, "PACKED", packed)
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", shard)
     rows = some_rows(crowded)
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, kept string").repartition(5)
@@ -88,3 +90,37 @@ def test_repeated_rows_and_empty_table(spark):
     out = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, bytes(r.kept).decode()) for r in out) == [(1, text), (1, text), (2, "")]
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_common_phrase_moves_few_bytes():
+    # Made-up texts that share one phrase and nothing else, as if it had very many other neighbours.
+    rng = random.Random(4)
+    noise = lambda: "".join(rng.choices("abcdefghij ", k=150))
+    texts = [noise() + "a phrase that stands in a great many texts" + noise() for _ in range(50)]
+    marks = suffix_dedup.SHARED_BIT | suffix_dedup.CROWD_BIT
+    segments = pa.Table.from_batches(
+        suffix_dedup._segments(100)([pa.RecordBatch.from_pydict({"__doc": range(50), "__text": [0] * 50, "text": texts})])
+    ).to_pylist()
+    own = [[s for s in segments if s["__doc"] == i] for i in range(50)]
+    docs = {
+        "__doc": range(50), "__text": [0] * 50, "text": texts,
+        "runs": [[s["run"] | marks for s in rows] for rows in own], "anchors": [[s["anchor"] for s in rows] for rows in own],
+    }
+    moved = pa.Table.from_batches(suffix_dedup._bytes_of_runs(100)([pa.RecordBatch.from_pydict(docs)]))
+    windows = sum(len(t) - 99 for t in texts)
+    assert sum(r & suffix_dedup.SIZE for r in moved["run"].to_pylist()) == windows
+    assert sum(map(len, moved["bytes"].to_pylist())) < 15 * windows
+
+
+def test_index_in_portions(monkeypatch):
+    rng = random.Random(5)
+    shared = "".join(rng.choices("abcd", k=60))
+    texts = [("".join(rng.choices("abcd", k=20)) + shared[rng.randrange(20) :])[:70].encode() for _ in range(60)]
+    table = pa.table({"bytes": texts, "__doc": range(60), "__text": [0] * 60, "run": [len(t) - 39 for t in texts]})
+    whole = suffix_dedup._first_runs(table, 40).to_pydict()
+    monkeypatch.setattr(suffix_dedup, "MAX_POSITIONS", 300)
+    assert suffix_dedup._first_runs(table, 40).to_pydict() == whole
+    seen = set()
+    for text in texts:
+        seen.update(text[s : s + 40] for s in range(len(text) - 39))
+    assert sum(r & suffix_dedup.SIZE for r in whole["run"]) == len(seen)
