@@ -57,6 +57,12 @@ def test_distinct_counts_copy_no_rows(spark, sf0001, job):
     assert "Expand" not in plan_text(getattr(station_quality, job)(spark, sf0001))
 
 
+@pytest.mark.parametrize("job", ["station_day_quality", "station_files_manifest"])
+def test_different_lines_are_counted_without_a_group_per_line(spark, sf0001, job):
+    keys = re.findall(r"Aggregate\(keys?=\[([^\]]*)\]", plan_text(getattr(station_quality, job)(spark, sf0001)))
+    assert keys and not any("line_no#" in k and "shiftright" not in k for k in keys)
+
+
 @pytest.mark.parametrize(("job", "scans"), [(weather_reports.station_outage_runs, 1), (weather.weather_daily_prior_year, 0)])
 def test_raw_lines_are_read_once(spark, sf0001, job, scans):
     # The prior-year job has read them into its checkpoint when the plan is made.
