@@ -63,6 +63,16 @@ def test_different_lines_are_counted_without_a_group_per_line(spark, sf0001, job
     assert keys and not any("line_no#" in k and "shiftright" not in k for k in keys)
 
 
+def test_more_lines_make_more_tasks(spark, sf0001, monkeypatch):
+    lines = weather.station_lines(spark, sf0001)
+    expected = sorted(station_quality.duplicate_conflicts(lines).collect())
+    monkeypatch.setattr(station_quality, "LINES_PER_TASK", lines.count() // 40)
+    conflicts = station_quality.duplicate_conflicts(lines)
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_text(conflicts))
+    assert len(shuffles) == 1 and int(shuffles[0]) > 40
+    assert sorted(conflicts.collect()) == expected
+
+
 @pytest.mark.parametrize(("job", "scans"), [(weather_reports.station_outage_runs, 1), (weather.weather_daily_prior_year, 0)])
 def test_raw_lines_are_read_once(spark, sf0001, job, scans):
     # The prior-year job has read them into its checkpoint when the plan is made.
